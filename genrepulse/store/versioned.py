@@ -30,11 +30,16 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     return markers.agg(F.max("version")).first()[0]
 
 
-def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> int:
-    """Write ``tables`` as the next version under ``root`` and publish it."""
+def publish(
+    spark: SparkSession, root: str, tables: dict[str, DataFrame], version: int | None = None
+) -> int:
+    """Write ``tables`` as ``version`` (default: the next one) under ``root``
+    and publish it.  Publishing a version again replaces it, so a replayed
+    streaming batch that passes its batch id as the version is harmless."""
     root = root.rstrip("/")
-    current = latest_version(spark, root)
-    version = 0 if current is None else current + 1
+    if version is None:
+        current = latest_version(spark, root)
+        version = 0 if current is None else current + 1
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{root}/data/{version}/{name}")
     spark.createDataFrame([(version,)], MARKER_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
