@@ -242,9 +242,13 @@ class StoreUpsertSink:
         if last is not None and batch_id <= last:
             log.info("batch %d already in the store, skipped", batch_id)
             return
-        if batch.isEmpty():
-            return
-        self.store.upsert(batch.select("genre", "count"), writer=self.writer, batch_id=batch_id)
+        batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            self.store.upsert(batch.select("genre", "count"), writer=self.writer, batch_id=batch_id)
+        finally:
+            batch.unpersist()
 
 
 def start_genre_upsert(
