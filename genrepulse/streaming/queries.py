@@ -150,6 +150,19 @@ def stream_describe_requests(requests: DataFrame, catalog: DataFrame) -> DataFra
 # -- sinks ---------------------------------------------------------------------
 
 
+def materialized(batch: DataFrame) -> DataFrame:
+    """Persist ``batch`` and evaluate every partition of it once.
+
+    A stateful micro-batch commits its state only when all partitions are
+    computed, and a handler may read a batch several times or decide to skip
+    it; evaluating it fully up front serves both, and later reads come from
+    the cache instead of running the stateful plan again.
+    """
+    batch = batch.persist()
+    batch.write.format("noop").mode("overwrite").save()
+    return batch
+
+
 def _start(
     df: DataFrame,
     checkpoint: str,
@@ -238,12 +251,12 @@ class StoreUpsertSink:
         self.writer = writer
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        last = self.store.last_batch(self.writer)
-        if last is not None and batch_id <= last:
-            log.info("batch %d already in the store, skipped", batch_id)
-            return
-        batch.persist()
+        batch = materialized(batch)
         try:
+            last = self.store.last_batch(self.writer)
+            if last is not None and batch_id <= last:
+                log.info("batch %d already in the store, skipped", batch_id)
+                return
             if batch.isEmpty():
                 return
             self.store.upsert(batch.select("genre", "count"), writer=self.writer, batch_id=batch_id)
@@ -278,7 +291,7 @@ class FanoutSink:
         self.snapshot = SnapshotSink(snapshot_root)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = materialized(batch)
         try:
             genres = (
                 accepted_words(batch, self.genre_terms)
@@ -326,12 +339,16 @@ class KeyedTableSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = latest_version(spark, self.root)
-        if current is not None and current >= batch_id:
-            return
-        if current is None:
-            merged = batch
-        else:
-            previous = spark.read.parquet(f"{self.root}/data/{current}/table")
-            merged = previous.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(batch)
-        publish(spark, self.root, {"table": merged}, version=batch_id)
+        batch = materialized(batch)
+        try:
+            current = latest_version(spark, self.root)
+            if current is not None and current >= batch_id:
+                return
+            if current is None:
+                merged = batch
+            else:
+                previous = spark.read.parquet(f"{self.root}/data/{current}/table")
+                merged = previous.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(batch)
+            publish(spark, self.root, {"table": merged}, version=batch_id)
+        finally:
+            batch.unpersist()
