@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genrepulse.functions.text import mentions_any
-from genrepulse.operators.posts import latest_delivery
+from genrepulse.operators.posts import latest_delivery_where
 
 # Search defaults: the word "music" and at least one of eleven genre terms,
 # English posts only, reposts left out.
@@ -76,10 +76,11 @@ def language_filter(posts: DataFrame, lang: str = LANG) -> DataFrame:
 def recent_filter(posts: DataFrame, as_of: dt.datetime, lookback: dt.timedelta) -> DataFrame:
     """Posts created in ``[as_of - lookback, as_of)``, in the timestamps' own
     wall-clock time; when they were fetched plays no part."""
-    start = as_of - lookback
-    return posts.filter(
-        (F.col("created_at") >= wall_clock(start)) & (F.col("created_at") < wall_clock(as_of))
-    )
+    return posts.filter(recent_condition(as_of, lookback))
+
+
+def recent_condition(as_of: dt.datetime, lookback: dt.timedelta) -> Column:
+    return (F.col("created_at") >= wall_clock(as_of - lookback)) & (F.col("created_at") < wall_clock(as_of))
 
 
 def wall_clock(instant: dt.datetime) -> Column:
@@ -124,16 +125,19 @@ def search_posts(
 ) -> DataFrame:
     """The whole search over landed posts.
 
-    Posts are first taken once per ``post_id`` (latest delivery), then the
-    keyword, language and repost clauses apply, then the optional recency
-    window and the optional cap to the newest ``limit`` posts.
+    Posts are taken once per ``post_id`` (latest delivery) and kept when
+    that delivery passes the keyword, language, repost and optional recency
+    clauses; the optional cap then keeps the newest ``limit`` posts.  The
+    clauses are evaluated before the deduplication shuffle, so failing
+    deliveries cross it without their text (see
+    :func:`~genrepulse.operators.posts.latest_delivery_where`).
     """
-    rows = latest_delivery(posts) if dedupe else posts
-    rows = rows.filter(search_condition(all_of, any_of, lang, include_reposts))
+    cond = search_condition(all_of, any_of, lang, include_reposts)
     if as_of is not None or lookback is not None:
         if as_of is None or lookback is None:
             raise ValueError("recency needs both as_of and lookback")
-        rows = recent_filter(rows, as_of, lookback)
+        cond = cond & recent_condition(as_of, lookback)
+    rows = latest_delivery_where(posts, cond) if dedupe else posts.filter(cond)
     if limit is not None:
         rows = latest_posts(rows, limit)
     return rows
