@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from genrepulse.functions.time import utc_as_wall_clock, wall_clock_as_utc
 from genrepulse.operators.catalog import describe_requests
 from genrepulse.operators.counts import genre_counts, word_counts
 from genrepulse.operators.search import search_condition
@@ -99,14 +100,18 @@ def stream_windowed_genre_counts(
     windows: in append mode a window is emitted once, when it closes, and
     rows for closed windows are dropped as too late.
     """
-    hits = qualifying_posts(posts).withWatermark("created_at", delay)
-    accepted = accepted_words(post_words(hits, keep=("created_at",)), genre_terms)
+    hits = (
+        qualifying_posts(posts)
+        .withColumn("_event_time", wall_clock_as_utc(F.col("created_at")))
+        .withWatermark("_event_time", delay)
+    )
+    accepted = accepted_words(post_words(hits, keep=("_event_time",)), genre_terms)
     return (
-        accepted.groupBy(F.window("created_at", window), "genre")
+        accepted.groupBy(F.window("_event_time", window), "genre")
         .agg(F.count(F.lit(1)).alias("count"))
         .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
+            utc_as_wall_clock(F.col("window.start")).alias("window_start"),
+            utc_as_wall_clock(F.col("window.end")).alias("window_end"),
             "genre",
             "count",
         )
