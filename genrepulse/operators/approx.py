@@ -92,8 +92,13 @@ def approx_top_words(
     when their estimate reaches half the support, so nothing below half the
     support appears either.
     """
-    summaries = words.select("word").mapInPandas(
-        _misra_gries(counters), "word string, count long, total long"
+    # The summaries (at most ``counters`` rows per task) are checkpointed to
+    # the shared checkpoint folder, so the total and the report both read
+    # them instead of running the word pipeline twice.
+    summaries = (
+        words.select("word")
+        .mapInPandas(_misra_gries(counters), "word string, count long, total long")
+        .checkpoint()
     )
     merged = summaries.groupBy("word").agg(
         F.sum("count").alias("views"), F.sum("total").alias("total")

@@ -50,7 +50,9 @@ def genre_share(counts: DataFrame) -> DataFrame:
     """``(genre, count, share)``: each genre's part of all mentions.
 
     The total is a scalar subquery: one global aggregate with a partial step
-    in every task, evaluated once and used as a constant.
+    in every task, evaluated once and used as a constant.  Pass materialized
+    counts (checkpointed or read from a table): the subquery plans its own
+    copy of the input, so a lazy pipeline would run twice.
     """
     total = counts.agg(F.sum("count")).scalar()
     return counts.select("genre", "count", (F.col("count") / total).alias("share"))

@@ -201,7 +201,7 @@ FROM accepted GROUP BY author_id, genre"""
 
 def genre_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(genre, count, share)``."""
-    return count_ops.genre_share(mention_counts(spark, data_dir))
+    return count_ops.genre_share(mention_counts(spark, data_dir).checkpoint())
 
 
 GENRE_SHARE_SQL = f"""{_SEARCHED_ACCEPTED},

@@ -85,3 +85,13 @@ def test_apply_updates_twice_is_same_store(spark, scratch):
     once = as_dict(store.read())
     assert apply_updates(store, updates, fixtures.genre_terms(spark)) is None
     assert once == as_dict(store.read()) == {"Rock": 2, "folk": None, "jazz": 3}
+
+
+def test_jdbc_statements_carry_no_values():
+    from genrepulse.store.jdbc import JdbcCountsTable
+
+    table = JdbcCountsTable(url="jdbc:example", target="popular_genres", execute=lambda statements: None)
+    merge, record = table.statements()
+    assert "popular_genres_staging" in merge and "LOWER(t.genre) = LOWER(s.genre)" in merge
+    assert record.startswith("INSERT INTO popular_genres_applied")
+    assert "'" not in merge + record
