@@ -7,7 +7,7 @@ skew in the keys does not reach a single reducer as raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -82,3 +82,38 @@ def genre_cooccurrence(accepted: DataFrame, key: str = "post_id") -> DataFrame:
         .groupBy(F.col("pair.genre_a").alias("genre_a"), F.col("pair.genre_b").alias("genre_b"))
         .agg(F.sum("n").alias("posts"))
     )
+
+
+def genre_trend(daily: DataFrame, days: int = 7) -> DataFrame:
+    """``(genre, day, count, previous, change, moving_avg)`` from daily counts.
+
+    ``previous`` is the count of the genre's previous day with mentions,
+    ``change`` the difference to it, ``moving_avg`` the mean count over the
+    ``days`` calendar days ending with this one (days without mentions count
+    as zero).  The window is partitioned by genre over the aggregated daily
+    rows, so a partition holds one row per day, however hot the genre.
+    """
+    by_day = Window.partitionBy("genre").orderBy("day")
+    span = Window.partitionBy("genre").orderBy(F.unix_date("day")).rangeBetween(-(days - 1), 0)
+    return daily.select(
+        "genre",
+        "day",
+        "count",
+        F.lag("count").over(by_day).alias("previous"),
+        (F.col("count") - F.lag("count").over(by_day)).alias("change"),
+        (F.sum("count").over(span) / F.lit(float(days))).alias("moving_avg"),
+    )
+
+
+def author_share_by_genre(per_author: DataFrame) -> DataFrame:
+    """``(genre, top_author, top_count, total, share)`` from per-author counts.
+
+    The top author (most mentions, ties by the smaller id) and the total come
+    from one partial aggregate per genre; no genre's authors are gathered in
+    one place.
+    """
+    return per_author.groupBy("genre").agg(
+        F.max_by("author_id", F.struct(F.col("count"), -F.col("author_id"))).alias("top_author"),
+        F.max("count").alias("top_count"),
+        F.sum("count").cast("bigint").alias("total"),
+    ).withColumn("share", F.col("top_count") / F.col("total"))

@@ -283,3 +283,33 @@ CATALOG_GAPS_SQL = f"""{_SEARCHED_ACCEPTED}, {SQL_VALID_CATALOG},
 c AS (SELECT genre, count(*) AS count FROM accepted GROUP BY genre)
 SELECT genre, count FROM c
 WHERE lower(genre) NOT IN (SELECT lower(genre) FROM valid_catalog)"""
+
+
+def genre_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(genre, day, count, previous, change, moving_avg)``: daily mentions per
+    genre in searched posts, against the previous day with mentions and the
+    seven-day moving average, to tell rising genres from steady ones."""
+    return count_ops.genre_trend(genre_counts_by_day(spark, data_dir))
+
+
+GENRE_TREND_SQL = f"""{_SEARCHED_ACCEPTED},
+d AS (SELECT genre, CAST(created_at AS DATE) AS day, count(*) AS count FROM accepted GROUP BY 1, 2)
+SELECT genre, day, count,
+       lag(count) OVER (PARTITION BY genre ORDER BY day) AS previous,
+       count - lag(count) OVER (PARTITION BY genre ORDER BY day) AS change,
+       sum(count) OVER (PARTITION BY genre ORDER BY day
+                        RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) / 7.0 AS moving_avg
+FROM d"""
+
+
+def author_share_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(genre, top_author, top_count, total, share)``: how much of each
+    genre's count its most active account contributes."""
+    return count_ops.author_share_by_genre(author_genre_mentions(spark, data_dir))
+
+
+AUTHOR_SHARE_BY_GENRE_SQL = f"""{_SEARCHED_ACCEPTED},
+a AS (SELECT author_id, genre, count(*) AS count FROM accepted GROUP BY 1, 2)
+SELECT genre, arg_max(author_id, (count, -author_id)) AS top_author, max(count) AS top_count,
+       sum(count) AS total, max(count) / sum(count) AS share
+FROM a GROUP BY genre"""
