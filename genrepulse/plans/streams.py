@@ -58,11 +58,13 @@ READ_LINE_STREAM_SQL = "SELECT value FROM feed_lines"
 
 
 def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(word, views)``: running word counts kept as a keyed table."""
+    """``(word, views)``: running word counts; each batch's changed words are
+    logged, and the table is the latest value per word."""
     root = scratch_path(spark, "stream_word_counts")
     counts = q.stream_word_counts(read_line_stream(spark, table_glob(data_dir, "feed_lines")))
-    _await(q.start_keyed_table(counts, f"{root}/table", ["word"], f"{root}/checkpoint"))
-    return read_published(spark, f"{root}/table", "table", q.WORD_VIEWS_SCHEMA)
+    log = q.KeyedUpdateLog(f"{root}/table", ["word"])
+    _await(q.start_keyed_table(counts, log, f"{root}/checkpoint"))
+    return log.read(spark, q.WORD_VIEWS_SCHEMA)
 
 
 STREAM_WORD_COUNTS_SQL = """SELECT word, count(*) AS views
@@ -85,8 +87,9 @@ def stream_genre_counts_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream_genre_counts_exact")
     lines = read_line_stream(spark, table_glob(data_dir, "feed_lines"))
     counts = q.stream_genre_counts_exact(lines, tables.genre_terms(spark, data_dir))
-    _await(q.start_keyed_table(counts, f"{root}/table", ["word"], f"{root}/checkpoint"))
-    return read_published(spark, f"{root}/table", "table", q.WORD_COUNT_SCHEMA)
+    log = q.KeyedUpdateLog(f"{root}/table", ["word"])
+    _await(q.start_keyed_table(counts, log, f"{root}/checkpoint"))
+    return log.read(spark, q.WORD_COUNT_SCHEMA)
 
 
 STREAM_GENRE_COUNTS_EXACT_SQL = """SELECT word, count(*) AS count
@@ -142,8 +145,9 @@ def stream_hourly_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream_hourly_genre_counts")
     posts = read_post_stream(spark, table_glob(data_dir, "posts"))
     counts = q.stream_hourly_genre_counts(posts, tables.genre_terms(spark, data_dir))
-    _await(q.start_keyed_table(counts, f"{root}/table", ["window_start", "genre"], f"{root}/checkpoint"))
-    return read_published(spark, f"{root}/table", "table", q.HOURLY_SCHEMA)
+    log = q.KeyedUpdateLog(f"{root}/table", ["window_start", "genre"])
+    _await(q.start_keyed_table(counts, log, f"{root}/checkpoint"))
+    return log.read(spark, q.HOURLY_SCHEMA)
 
 
 _QUALIFYING_WORDS = r"""WITH vocab AS (
@@ -162,8 +166,9 @@ def stream_posts_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream_posts_per_genre")
     posts = read_post_stream(spark, table_glob(data_dir, "posts"))
     counts = q.stream_posts_per_genre(posts, tables.genre_terms(spark, data_dir))
-    _await(q.start_keyed_table(counts, f"{root}/table", ["genre"], f"{root}/checkpoint"))
-    return read_published(spark, f"{root}/table", "table", q.GENRE_POSTS_SCHEMA)
+    log = q.KeyedUpdateLog(f"{root}/table", ["genre"])
+    _await(q.start_keyed_table(counts, log, f"{root}/checkpoint"))
+    return log.read(spark, q.GENRE_POSTS_SCHEMA)
 
 
 STREAM_POSTS_PER_GENRE_SQL = f"""{_QUALIFYING_WORDS}

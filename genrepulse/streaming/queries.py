@@ -15,6 +15,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +27,7 @@ from genrepulse.operators.counts import genre_counts, word_counts
 from genrepulse.operators.search import search_condition
 from genrepulse.operators.tokens import accepted_words, line_words, post_words
 from genrepulse.store import CountsStore
-from genrepulse.store.versioned import latest_version, publish
+from genrepulse.store.versioned import publish
 
 log = logging.getLogger(__name__)
 
@@ -309,11 +310,47 @@ class FanoutSink:
             batch.unpersist()
 
 
+class KeyedUpdateLog:
+    """Update-mode output kept as an append-only log, read as a keyed table.
+
+    Each micro-batch's changed rows (keys with their new values) are written
+    to ``root/batch_id=<id>``; a replayed batch overwrites its own folder.
+    The table is the row of each key from the highest batch id, so a commit
+    costs only the keys the batch changed, never a rewrite of the table.
+    """
+
+    def __init__(self, root: str, keys: list[str]) -> None:
+        self.root = root.rstrip("/")
+        self.keys = keys
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = materialized(batch)
+        try:
+            batch.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    def read(self, spark, schema: T.StructType) -> DataFrame:
+        """The latest row per key; empty before the first batch."""
+        logged = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+        try:
+            log_rows = spark.read.schema(logged).parquet(self.root)
+        except AnalysisException:
+            return spark.createDataFrame([], schema)
+        values = [c for c in schema.fieldNames() if c not in self.keys]
+        latest = log_rows.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), F.col("batch_id")).alias("_latest")
+        )
+        return latest.select(*self.keys, *[F.col(f"_latest.{c}").alias(c) for c in values]).select(
+            *schema.fieldNames()
+        )
+
+
 def start_keyed_table(
-    df: DataFrame, root: str, keys: list[str], checkpoint: str, available_now: bool = True
+    df: DataFrame, log: KeyedUpdateLog, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the update-mode output of ``df`` as a keyed table under ``root``."""
-    return _start(df, checkpoint, "update", KeyedTableSink(root, keys), available_now)
+    """Keep the update-mode output of ``df`` in ``log``."""
+    return _start(df, checkpoint, "update", log, available_now)
 
 
 def start_fanout(
@@ -329,31 +366,3 @@ def start_fanout(
     counts = stream_word_counts(lines)
     sink = FanoutSink(store, checkpoint, genre_terms, snapshot_root)
     return _start(counts, checkpoint, "complete", sink, available_now)
-
-
-class KeyedTableSink:
-    """Update-mode batches merged into a keyed table kept as published versions.
-
-    Each batch's rows replace the rows with the same key; the merged table is
-    published as the version numbered by the batch id.
-    """
-
-    def __init__(self, root: str, keys: list[str]) -> None:
-        self.root = root
-        self.keys = keys
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = materialized(batch)
-        try:
-            current = latest_version(spark, self.root)
-            if current is not None and current >= batch_id:
-                return
-            if current is None:
-                merged = batch
-            else:
-                previous = spark.read.parquet(f"{self.root}/data/{current}/table")
-                merged = previous.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(batch)
-            publish(spark, self.root, {"table": merged}, version=batch_id)
-        finally:
-            batch.unpersist()
