@@ -6,25 +6,25 @@ micro-batch splits its rows into rejected ones (no post_id or no
 created_at), kept in a quarantine folder, and valid ones, which are merged
 into the posts table by post_id: among all deliveries of a post the one
 with the latest ``fetched_at``, then the greatest ``fetch_id`` wins.  The
-merged table is published as the version numbered by the batch id, so a
-replayed batch cannot apply twice and readers never see half a merge.
+table is bucketed by a hash of post_id, and a merge rewrites only the
+buckets the batch touches.  Each merge is published as the version
+numbered by the batch id, so a replayed batch cannot apply twice and
+readers never see half a merge.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from genrepulse import schemas
 from genrepulse.operators.posts import latest_delivery
-from genrepulse.store.versioned import latest_version, publish, read_published
 from genrepulse.streaming.queries import materialized
 from genrepulse.streaming.sources import read_post_stream
 
-POSTS_TABLE = "posts"
-
-
 def read_post_files(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Landed post files (``parquet`` or ``json``) with the declared schema;
     extra fields are ignored and nothing is inferred."""
@@ -35,27 +35,110 @@ def rejected_condition() -> F.Column:
     return F.col("post_id").isNull() | F.col("created_at").isNull()
 
 
+MANIFEST_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("bucket", T.IntegerType()),
+        T.StructField("data_version", T.LongType()),
+    ]
+)
+DEFAULT_BUCKETS = 64
+
+
+class BucketedPostsTable:
+    """The posts table, one row per post_id, split into hash buckets of
+    post_id and versioned per bucket.
+
+    ``<root>/data/<version>/_bucket=<b>/`` holds bucket ``b`` as written by
+    ``version``; ``<root>/manifests/<version>/`` is one file listing, for every
+    bucket, the version folder that holds it.  A merge rewrites only the
+    buckets its rows fall in and then writes the manifest, which publishes
+    the whole version at once.  Readers take the highest manifest.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.buckets = buckets
+
+    def bucket_of(self, post_id: F.Column) -> F.Column:
+        return F.pmod(F.xxhash64(post_id), F.lit(self.buckets)).cast("int")
+
+    def _manifests(self) -> DataFrame | None:
+        try:
+            return (
+                self.spark.read.schema(MANIFEST_SCHEMA)
+                .option("recursiveFileLookup", "true")
+                .parquet(f"{self.root}/manifests")
+            )
+        except AnalysisException:
+            return None
+
+    def manifest(self) -> tuple[int | None, dict[int, int]]:
+        """The latest version and its bucket -> data version map (at most
+        ``buckets`` small rows)."""
+        manifests = self._manifests()
+        if manifests is None:
+            return None, {}
+        version = manifests.agg(F.max("version")).first()[0]
+        if version is None:
+            return None, {}
+        rows = manifests.filter(F.col("version") == version).collect()
+        return version, {r["bucket"]: r["data_version"] for r in rows}
+
+    def _paths(self, placement: dict[int, int], buckets) -> list[str]:
+        return [f"{self.root}/data/{placement[b]}/_bucket={b}" for b in sorted(buckets) if b in placement]
+
+    def read(self) -> DataFrame:
+        _, placement = self.manifest()
+        paths = self._paths(placement, placement.keys())
+        if not paths:
+            return self.spark.createDataFrame([], schemas.POSTS)
+        return self.spark.read.schema(schemas.POSTS).parquet(*paths)
+
+    def merge(self, rows: DataFrame, version: int) -> bool:
+        """Merge ``rows`` (post deliveries) as ``version``; False when that
+        version is already published (a replayed batch)."""
+        current, placement = self.manifest()
+        if current is not None and current >= version:
+            return False
+        incoming = rows.select(*schemas.POSTS.fieldNames()).withColumn("_bucket", self.bucket_of(F.col("post_id")))
+        touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
+        old_paths = self._paths(placement, touched)
+        if old_paths:
+            old = self.spark.read.schema(schemas.POSTS).parquet(*old_paths)
+            incoming = old.withColumn("_bucket", self.bucket_of(F.col("post_id"))).unionByName(incoming)
+        merged = latest_delivery(incoming)
+        merged.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(
+            f"{self.root}/data/{version}"
+        )
+        placement = {**placement, **{b: version for b in touched}}
+        self.spark.createDataFrame(
+            [(version, b, v) for b, v in sorted(placement.items())], MANIFEST_SCHEMA
+        ).coalesce(1).write.mode("overwrite").parquet(f"{self.root}/manifests/{version}")
+        return True
+
+
 class PostTableSink:
     """``foreachBatch`` handler that quarantines invalid rows and merges the
-    rest into the posts table under ``root``."""
+    rest into the bucketed posts table under ``root``."""
 
-    def __init__(self, root: str) -> None:
+    def __init__(self, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = materialized(batch)
         try:
-            current_version = latest_version(spark, f"{self.root}/table")
-            if current_version is not None and current_version >= batch_id:
+            table = BucketedPostsTable(spark, f"{self.root}/table", self.buckets)
+            current, _ = table.manifest()
+            if current is not None and current >= batch_id:
                 return
             batch.filter(rejected_condition()).write.mode("overwrite").parquet(
                 f"{self.root}/quarantine/batch_id={batch_id}"
             )
-            valid = batch.filter(~rejected_condition())
-            current = read_published(spark, f"{self.root}/table", POSTS_TABLE, schemas.POSTS)
-            merged = latest_delivery(current.unionByName(valid))
-            publish(spark, f"{self.root}/table", {POSTS_TABLE: merged}, version=batch_id)
+            table.merge(batch.filter(~rejected_condition()), batch_id)
         finally:
             batch.unpersist()
 
@@ -67,10 +150,11 @@ def start_post_ingest(
     checkpoint: str,
     fmt: str = "parquet",
     available_now: bool = True,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Ingest every post file under ``landing`` not ingested before."""
     stream = read_post_stream(spark, landing, fmt)
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(PostTableSink(root))
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(PostTableSink(root, buckets))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -78,7 +162,7 @@ def start_post_ingest(
 
 def read_posts_table(spark: SparkSession, root: str) -> DataFrame:
     """The ingested posts table: one row per post_id."""
-    return read_published(spark, f"{root.rstrip('/')}/table", POSTS_TABLE, schemas.POSTS)
+    return BucketedPostsTable(spark, f"{root.rstrip('/')}/table").read()
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -121,3 +121,19 @@ def test_word_count_law(spark, sf01):
     words = counting.all_post_words(spark, sf01)
     total = counts.word_counts(words).agg(F.sum("views")).first()[0]
     assert total == words.count()
+
+
+def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch):
+    from genrepulse.sources.posts import BucketedPostsTable
+
+    t0 = dt.datetime(2026, 3, 1)
+    table = BucketedPostsTable(spark, f"{scratch}/table", buckets=8)
+    first = [(i, 1, 5, t0, t0, "en", False, f"p{i}", None) for i in range(40)]
+    assert table.merge(spark.createDataFrame(first, schemas.POSTS), 0)
+    later = [(3, 2, 5, t0, t0 + dt.timedelta(hours=1), "en", False, "p3 again", None)]
+    assert table.merge(spark.createDataFrame(later, schemas.POSTS), 1)
+    assert not table.merge(spark.createDataFrame(later, schemas.POSTS), 1)
+    version, placement = table.manifest()
+    assert version == 1 and sorted(placement.values()).count(1) == 1 and len(placement) == 8
+    rows = {r["post_id"]: r["text"] for r in table.read().collect()}
+    assert len(rows) == 40 and rows[3] == "p3 again"
