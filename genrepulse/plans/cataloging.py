@@ -64,7 +64,9 @@ FROM genre_requests r LEFT JOIN valid_catalog v ON lower(v.genre) = lower(r.genr
 def store_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The committed contents of a counts store whose first version is the
     ``popular_genres`` table."""
-    store = open_store(spark, scratch_path(spark, "store_scan"), tables.popular_genres(spark, data_dir))
+    store = open_store(
+        spark, scratch_path(spark, "store_scan"), tables.popular_genres(spark, data_dir), commit_initial=True
+    )
     return store.read()
 
 

@@ -33,6 +33,7 @@ def test_upsert_replaces_and_is_idempotent(spark, scratch):
 
 def test_replayed_batch_is_skipped(spark, scratch):
     store = open_store(spark, f"{scratch}/store", spark.createDataFrame([("jazz", 1)], schemas.COUNTS))
+    assert store.version() is None and as_dict(store.read()) == {"jazz": 1}
     assert store.upsert(spark.createDataFrame([("jazz", 2)], schemas.COUNTS), writer="w", batch_id=0) is not None
     assert store.upsert(spark.createDataFrame([("jazz", 9)], schemas.COUNTS), writer="w", batch_id=0) is None
     reopened = CountsStore(spark, f"{scratch}/store")
@@ -44,7 +45,7 @@ def test_replayed_batch_is_skipped(spark, scratch):
     [[(None, 1)], [("k" * 31, 1)], [("Jazz", 1), ("jazz", 2)]],
 )
 def test_invalid_write_leaves_store_unchanged(spark, scratch, rows):
-    store = open_store(spark, f"{scratch}/store", spark.createDataFrame([("blues", 12)], schemas.COUNTS))
+    store = open_store(spark, f"{scratch}/store", spark.createDataFrame([("blues", 12)], schemas.COUNTS), commit_initial=True)
     with pytest.raises(InvalidStoreWrite):
         store.commit(spark.createDataFrame(rows, schemas.COUNTS))
     reopened = CountsStore(spark, f"{scratch}/store")
