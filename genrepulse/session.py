@@ -14,13 +14,18 @@ from pyspark.sql import SparkSession
 
 # Settings that suit these jobs on any cluster size: AQE re-plans shuffles at
 # run time (coalescing small partitions, splitting skewed ones), timestamps are
-# wall-clock values without a zone, and Arrow moves batches to Python.
+# wall-clock values without a zone, Arrow moves batches to Python, and
+# streaming state (every distinct word, every seen post id) lives in RocksDB
+# on local disk with its changes checkpointed, not on the JVM heap.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 

@@ -4,18 +4,14 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import SparkSession
+
+from genrepulse.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[4]")
-        .appName("genrepulse-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
+    session = build_session(
+        "genrepulse-tests", master="local[4]", conf={"spark.sql.shuffle.partitions": "8"}
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
