@@ -137,3 +137,28 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch):
     assert version == 1 and sorted(placement.values()).count(1) == 1 and len(placement) == 8
     rows = {r["post_id"]: r["text"] for r in table.read().collect()}
     assert len(rows) == 40 and rows[3] == "p3 again"
+
+
+@pytest.fixture(scope="module")
+def odd(data_root):
+    return os.path.join(data_root, "odd")
+
+
+def test_stream_dedupe_keeps_one_received_row_per_post(spark, odd):
+    from genrepulse.plans import streams
+
+    got = streams.stream_dedupe_posts(spark, odd)
+    received = tables.posts(spark, odd).select("post_id", "fetch_id", "fetched_at", "text")
+    assert got.count() == received.select("post_id").distinct().count()
+    assert got.exceptAll(received).count() == 0
+
+
+def test_post_files_round_trip_through_json(spark, odd, scratch):
+    from genrepulse.sources.posts import read_post_files
+
+    parquet_rows = tables.posts(spark, odd)
+    # Landed JSON carries microseconds; Spark's writer keeps milliseconds unless told.
+    parquet_rows.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(f"{scratch}/json")
+    back = read_post_files(spark, f"{scratch}/json", fmt="json")
+    assert back.schema == schemas.POSTS
+    assert back.exceptAll(parquet_rows).count() == 0 and parquet_rows.exceptAll(back).count() == 0
