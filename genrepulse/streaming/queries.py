@@ -27,7 +27,7 @@ from genrepulse.operators.counts import genre_counts, word_counts
 from genrepulse.operators.search import search_condition
 from genrepulse.operators.tokens import accepted_words, line_words, post_words
 from genrepulse.store import CountsStore
-from genrepulse.store.versioned import publish
+from genrepulse.store.versioned import latest_version, publish, read_published
 
 log = logging.getLogger(__name__)
 
@@ -314,37 +314,65 @@ class KeyedUpdateLog:
     """Update-mode output kept as an append-only log, read as a keyed table.
 
     Each micro-batch's changed rows (keys with their new values) are written
-    to ``root/batch_id=<id>``; a replayed batch overwrites its own folder.
+    to ``root/log/batch_id=<id>``; a replayed batch overwrites its own folder.
     The table is the row of each key from the highest batch id, so a commit
     costs only the keys the batch changed, never a rewrite of the table.
+    Every ``compact_every`` batches the current table is published as a
+    snapshot tagged with the batch id it covers; reads combine the latest
+    snapshot with the log batches after it, which bounds their cost.
     """
 
-    def __init__(self, root: str, keys: list[str]) -> None:
+    def __init__(self, root: str, keys: list[str], compact_every: int = 50) -> None:
         self.root = root.rstrip("/")
         self.keys = keys
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = materialized(batch)
         try:
-            batch.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+            batch.write.mode("overwrite").parquet(f"{self.root}/log/batch_id={batch_id}")
         finally:
             batch.unpersist()
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch.sparkSession, batch.schema, batch_id)
 
-    def read(self, spark, schema: T.StructType) -> DataFrame:
-        """The latest row per key; empty before the first batch."""
+    def _logged(self, spark, schema: T.StructType, after: int | None) -> DataFrame | None:
         logged = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
         try:
-            log_rows = spark.read.schema(logged).parquet(self.root)
+            rows = spark.read.schema(logged).parquet(f"{self.root}/log")
         except AnalysisException:
-            return spark.createDataFrame([], schema)
+            return None
+        return rows if after is None else rows.filter(F.col("batch_id") > after)
+
+    def _latest(self, rows: DataFrame, schema: T.StructType) -> DataFrame:
         values = [c for c in schema.fieldNames() if c not in self.keys]
-        latest = log_rows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("batch_id")).alias("_latest")
-        )
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_latest"))
         return latest.select(*self.keys, *[F.col(f"_latest.{c}").alias(c) for c in values]).select(
             *schema.fieldNames()
         )
 
+    def read(self, spark, schema: T.StructType) -> DataFrame:
+        """The latest row per key; empty before the first batch."""
+        covered = latest_version(spark, f"{self.root}/snapshot")
+        parts = []
+        if covered is not None:
+            snapshot = read_published(spark, f"{self.root}/snapshot", "table", schema)
+            parts.append(snapshot.withColumn("batch_id", F.lit(covered).cast("bigint")))
+        logged = self._logged(spark, schema, covered)
+        if logged is not None:
+            parts.append(logged)
+        if not parts:
+            return spark.createDataFrame([], schema)
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part)
+        return self._latest(rows, schema)
+
+    def compact(self, spark, schema: T.StructType, batch_id: int) -> None:
+        """Publish the table as of ``batch_id`` as the snapshot."""
+        table = self.read(spark, schema)
+        publish(spark, f"{self.root}/snapshot", {"table": table}, version=batch_id)
+
 
 def start_keyed_table(
     df: DataFrame, log: KeyedUpdateLog, checkpoint: str, available_now: bool = True
