@@ -2,15 +2,17 @@
 
 Distinct counts use Spark's HyperLogLog++ aggregate, quantiles its
 Greenwald-Khanna summary, both mergeable partial aggregates.  Heavy hitters
-use Misra-Gries summaries built per task over Arrow batches and merged by a
-keyed sum: a task holds at most ``k`` counters plus one batch.
+use Misra-Gries summaries built per task with Arrow compute kernels over the
+task's Arrow batches and merged by a keyed sum: a task holds at most ``4k``
+counters plus one batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,26 +58,49 @@ def approx_length_quantiles(
     )
 
 
+def _prune(counters: pa.Table, k: int) -> pa.Table:
+    """Keep at most ``k`` counters: subtract the (k+1)-th largest count from
+    all and drop those that reach zero (the mergeable Misra-Gries step)."""
+    top = pc.select_k_unstable(counters, k + 1, sort_keys=[("count", "descending")])
+    cut = pc.min(pc.take(counters.column("count"), top)).as_py()
+    kept = counters.filter(pc.greater(counters.column("count"), cut))
+    return kept.set_column(1, "count", pc.subtract(kept.column("count"), cut))
+
+
 def _misra_gries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
+    prune_at = 4 * k
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters = pa.table({"word": pa.array([], pa.string()), "count": pa.array([], pa.int64())})
         total = 0
         for batch in batches:
-            words = batch["word"]
+            words = batch.column(0)
             total += len(words)
-            counters = counters.add(words.value_counts(sort=False), fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame(
-            {"word": counters.index.astype(object), "count": counters.values.astype("int64")}
-        )
-        out["total"] = pd.Series([None] * len(out), dtype="Int64")
+            seen = pc.value_counts(words)
+            counters = (
+                pa.concat_tables(
+                    [counters, pa.table({"word": seen.field("values"), "count": seen.field("counts").cast(pa.int64())})]
+                )
+                .group_by("word")
+                .aggregate([("count", "sum")])
+                .rename_columns(["word", "count"])
+            )
+            # Pruning lazily keeps the same bound: every prune removes at
+            # least (k + 1) times what it subtracts from any one word.
+            if counters.num_rows > prune_at:
+                counters = _prune(counters, k)
+        if counters.num_rows > k:
+            counters = _prune(counters, k)
+        n = counters.num_rows
         # One extra row carries the number of words this task saw.
-        marker = pd.DataFrame({"word": [None], "count": [0], "total": [total]}).astype(
-            {"count": "int64", "total": "Int64"}
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.concat_arrays([counters.column("word").combine_chunks(), pa.array([None], pa.string())]),
+                pa.concat_arrays([counters.column("count").combine_chunks(), pa.array([0], pa.int64())]),
+                pa.array([None] * n + [total], pa.int64()),
+            ],
+            names=["word", "count", "total"],
         )
-        yield pd.concat([out, marker], ignore_index=True)
 
     return summarize
 
@@ -97,7 +122,7 @@ def approx_top_words(
     # them instead of running the word pipeline twice.
     summaries = (
         words.select("word")
-        .mapInPandas(_misra_gries(counters), "word string, count long, total long")
+        .mapInArrow(_misra_gries(counters), "word string, count long, total long")
         .checkpoint()
     )
     merged = summaries.groupBy("word").agg(
