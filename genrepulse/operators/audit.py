@@ -39,6 +39,22 @@ def fetch_audit(fetch_log: DataFrame, posts: DataFrame) -> DataFrame:
     )
 
 
+def search_precision(posts: DataFrame, condition) -> DataFrame:
+    """``(fetch_id, posts, matching, precision)``: per fetch, the distinct posts
+    it delivered and how many of them pass ``condition`` on their own row, to
+    check the remote search against the clauses it was asked for.
+
+    Copies of a delivery are folded first; ``max`` of the per-row flag makes
+    a post count as matching when any of its copies in the fetch matches.
+    """
+    per_post = posts.groupBy("fetch_id", "post_id").agg(
+        F.max(F.coalesce(condition, F.lit(False)).cast("int")).alias("_matches")
+    )
+    return per_post.groupBy("fetch_id").agg(
+        F.count(F.lit(1)).alias("posts"), F.sum("_matches").cast("bigint").alias("matching")
+    ).withColumn("precision", F.col("matching") / F.col("posts"))
+
+
 def late_posts(posts: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Posts created after they were fetched (``future``) or fetched more than
     ``late_after_seconds`` after creation (``late``)."""

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from genrepulse.operators import approx, audit
+from genrepulse.operators.annotations import annotation_genre_counts as annotation_counts
 from genrepulse.operators.posts import latest_delivery
+from genrepulse.operators.search import search_condition
+from genrepulse.operators.tokens import post_words
 from genrepulse.plans.common import (
+    SQL_KEYWORDS,
     SQL_POSTS_ONCE,
     SQL_SEARCHED,
     SQL_VOCAB,
@@ -16,7 +19,6 @@ from genrepulse.plans.common import (
     sql_accepted,
 )
 from genrepulse.plans.counting import all_post_words, mention_counts
-from genrepulse.operators.tokens import post_words
 from genrepulse.sources import tables
 
 
@@ -34,6 +36,21 @@ SELECT f.fetch_id, f.status, f.max_results, f.reported_count,
 FROM fetch_log f LEFT JOIN d ON f.fetch_id = d.fetch_id"""
 
 
+def search_precision_by_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(fetch_id, posts, matching, precision)``: how much of each fetch the
+    search clauses (keywords, English, no repost) actually match."""
+    return audit.search_precision(tables.posts(spark, data_dir), search_condition())
+
+
+SEARCH_PRECISION_BY_FETCH_SQL = f"""SELECT fetch_id, count(*) AS posts, sum(m) AS matching,
+       sum(m) / count(*) AS precision
+FROM (SELECT fetch_id, post_id,
+             max(CASE WHEN {SQL_KEYWORDS} AND lang = 'en' AND NOT coalesce(is_repost, false)
+                      THEN 1 ELSE 0 END) AS m
+      FROM posts GROUP BY fetch_id, post_id)
+GROUP BY fetch_id"""
+
+
 def late_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.late_posts(latest_delivery(tables.posts(spark, data_dir)))
 
@@ -121,16 +138,7 @@ def approx_post_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def annotation_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(entity, posts)``: posts per genre entity of the service's own
     annotations, each post once."""
-    posts = latest_delivery(tables.posts(spark, data_dir)).select(
-        "post_id", F.explode("annotations").alias("a")
-    )
-    genres = posts.filter((F.col("a.domain") == "Music Genre") & F.col("a.entity").isNotNull())
-    return (
-        genres.select("post_id", F.col("a.entity").alias("entity"))
-        .distinct()
-        .groupBy("entity")
-        .agg(F.count(F.lit(1)).alias("posts"))
-    )
+    return annotation_counts(latest_delivery(tables.posts(spark, data_dir)))
 
 
 ANNOTATION_GENRE_COUNTS_SQL = f"""WITH {SQL_POSTS_ONCE},
