@@ -31,7 +31,7 @@ from genrepulse.plans.common import (
 )
 from genrepulse.session import scratch_path
 from genrepulse.sources import tables
-from genrepulse.store import open_store
+from genrepulse.store import CountsStore, open_store
 
 # Recency of the "recent" ranking: the seven days before the end of the span.
 RECENT_AS_OF = dt.datetime(2026, 3, 29)
@@ -51,20 +51,22 @@ def mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_ops.genre_counts(accepted_tokens(hits, tables.genre_terms(spark, data_dir)))
 
 
-def genre_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch counting job.
-
-    Counts accepted words per genre over the searched posts, then upserts
-    them into a counts store that starts as ``popular_genres``: keys equal
-    ignoring case are replaced (stored spelling kept), new keys added, other
-    stored keys kept, all in one atomic commit.  Returns the counts.
-    """
+def count_into_store(spark: SparkSession, data_dir: str, store: CountsStore) -> DataFrame:
+    """Count accepted words per genre over the searched posts and upsert the
+    counts into ``store`` in one atomic commit: keys equal ignoring case are
+    replaced (stored spelling kept), new keys added, other stored keys kept.
+    Returns the counts, materialized once in the checkpoint folder."""
     counts = mention_counts(spark, data_dir).checkpoint()
+    store.upsert(counts)
+    return counts
+
+
+def genre_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch counting job, into a store that starts as ``popular_genres``."""
     store = open_store(
         spark, scratch_path(spark, "genre_mention_counts"), tables.popular_genres(spark, data_dir)
     )
-    store.upsert(counts)
-    return counts
+    return count_into_store(spark, data_dir, store)
 
 
 GENRE_MENTION_COUNTS_SQL = f"""{_SEARCHED_ACCEPTED}
