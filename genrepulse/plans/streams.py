@@ -33,6 +33,13 @@ def _await(query) -> None:
         raise query.exception()
 
 
+def _run(spark: SparkSession, start) -> None:
+    """Start a query with one state partition per available core and wait."""
+    with q.state_partitions(spark, spark.sparkContext.defaultParallelism):
+        query = start()
+    _await(query)
+
+
 def _folder(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(root)
 
@@ -41,7 +48,7 @@ def read_line_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(value)``: every received line, landed through the exactly-once file sink."""
     root = scratch_path(spark, "read_line_stream")
     lines = read_line_stream(spark, table_glob(data_dir, "feed_lines")).select("value")
-    _await(q.start_append_to_folder(lines, f"{root}/out", f"{root}/checkpoint"))
+    _run(spark, lambda: q.start_append_to_folder(lines, f"{root}/out", f"{root}/checkpoint"))
     return spark.read.schema(q.LINE_ONLY_SCHEMA).parquet(f"{root}/out")
 
 
@@ -49,7 +56,7 @@ def ingest_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the line stream into a folder, one row per received line."""
     root = scratch_path(spark, "ingest_feed_lines")
     lines = read_line_stream(spark, table_glob(data_dir, "feed_lines"))
-    _await(q.start_append_to_folder(lines, f"{root}/out", f"{root}/checkpoint"))
+    _run(spark, lambda: q.start_append_to_folder(lines, f"{root}/out", f"{root}/checkpoint"))
     return spark.read.schema(schemas.FEED_LINES).parquet(f"{root}/out")
 
 
@@ -63,7 +70,7 @@ def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream_word_counts")
     counts = q.stream_word_counts(read_line_stream(spark, table_glob(data_dir, "feed_lines")))
     log = q.KeyedUpdateLog(f"{root}/table", ["word"])
-    _await(q.start_keyed_table(counts, log, f"{root}/checkpoint"))
+    _run(spark, lambda: q.start_keyed_table(counts, log, f"{root}/checkpoint"))
     return log.read(spark, q.WORD_VIEWS_SCHEMA)
 
 
@@ -75,7 +82,7 @@ def snapshot_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(word, views)``: the last complete snapshot of the running counts."""
     root = scratch_path(spark, "snapshot_word_counts")
     counts = q.stream_word_counts(read_line_stream(spark, table_glob(data_dir, "feed_lines")))
-    _await(q.start_snapshot(counts, f"{root}/snapshots", f"{root}/checkpoint"))
+    _run(spark, lambda: q.start_snapshot(counts, f"{root}/snapshots", f"{root}/checkpoint"))
     return read_published(spark, f"{root}/snapshots", "snapshot", q.WORD_VIEWS_SCHEMA)
 
 
@@ -88,7 +95,7 @@ def stream_genre_counts_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_line_stream(spark, table_glob(data_dir, "feed_lines"))
     counts = q.stream_genre_counts_exact(lines, tables.genre_terms(spark, data_dir))
     log = q.KeyedUpdateLog(f"{root}/table", ["word"])
-    _await(q.start_keyed_table(counts, log, f"{root}/checkpoint"))
+    _run(spark, lambda: q.start_keyed_table(counts, log, f"{root}/checkpoint"))
     return log.read(spark, q.WORD_COUNT_SCHEMA)
 
 
@@ -113,7 +120,8 @@ def stream_genre_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream_genre_upsert")
     store = open_store(spark, f"{root}/store", tables.popular_genres(spark, data_dir))
     lines = read_line_stream(spark, table_glob(data_dir, "feed_lines"))
-    _await(q.start_genre_upsert(lines, tables.genre_terms(spark, data_dir), store, f"{root}/checkpoint"))
+    vocab = tables.genre_terms(spark, data_dir)
+    _run(spark, lambda: q.start_genre_upsert(lines, vocab, store, f"{root}/checkpoint"))
     return store.read()
 
 
@@ -122,10 +130,12 @@ def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream_fanout")
     store = open_store(spark, f"{root}/store", tables.popular_genres(spark, data_dir))
     lines = read_line_stream(spark, table_glob(data_dir, "feed_lines"))
-    query = q.start_fanout(
-        lines, tables.genre_terms(spark, data_dir), store, f"{root}/snapshots", f"{root}/checkpoint"
+    _run(
+        spark,
+        lambda: q.start_fanout(
+            lines, tables.genre_terms(spark, data_dir), store, f"{root}/snapshots", f"{root}/checkpoint"
+        ),
     )
-    _await(query)
     snapshot = read_published(spark, f"{root}/snapshots", "snapshot", q.WORD_VIEWS_SCHEMA)
     return snapshot.select(
         F.lit("snapshot").alias("sink"), F.col("word").alias("key"), F.col("views").alias("count")
@@ -146,7 +156,7 @@ def stream_hourly_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = read_post_stream(spark, table_glob(data_dir, "posts"))
     counts = q.stream_hourly_genre_counts(posts, tables.genre_terms(spark, data_dir))
     log = q.KeyedUpdateLog(f"{root}/table", ["window_start", "genre"])
-    _await(q.start_keyed_table(counts, log, f"{root}/checkpoint"))
+    _run(spark, lambda: q.start_keyed_table(counts, log, f"{root}/checkpoint"))
     return log.read(spark, q.HOURLY_SCHEMA)
 
 
@@ -167,7 +177,7 @@ def stream_posts_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = read_post_stream(spark, table_glob(data_dir, "posts"))
     counts = q.stream_posts_per_genre(posts, tables.genre_terms(spark, data_dir))
     log = q.KeyedUpdateLog(f"{root}/table", ["genre"])
-    _await(q.start_keyed_table(counts, log, f"{root}/checkpoint"))
+    _run(spark, lambda: q.start_keyed_table(counts, log, f"{root}/checkpoint"))
     return log.read(spark, q.GENRE_POSTS_SCHEMA)
 
 
@@ -180,7 +190,7 @@ def stream_dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream_dedupe_posts")
     posts = read_post_stream(spark, table_glob(data_dir, "posts"))
     first = q.dedupe_posts(posts).select("post_id", "fetch_id", "fetched_at", "text")
-    _await(q.start_append_to_folder(first, f"{root}/out", f"{root}/checkpoint"))
+    _run(spark, lambda: q.start_append_to_folder(first, f"{root}/out", f"{root}/checkpoint"))
     return _folder(spark, f"{root}/out").select("post_id", "fetch_id", "fetched_at", "text")
 
 
@@ -194,7 +204,7 @@ def stream_describe_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = valid_catalog(tables.genres(spark, data_dir)).checkpoint()
     requests = read_request_stream(spark, table_glob(data_dir, "genre_requests"))
     answers = q.stream_describe_requests(requests, catalog)
-    _await(q.start_append_to_folder(answers, f"{root}/out", f"{root}/checkpoint"))
+    _run(spark, lambda: q.start_append_to_folder(answers, f"{root}/out", f"{root}/checkpoint"))
     return _folder(spark, f"{root}/out").select("request_id", "genre", "description")
 
 

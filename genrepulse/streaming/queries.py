@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -156,6 +157,28 @@ def stream_describe_requests(requests: DataFrame, catalog: DataFrame) -> DataFra
 # -- sinks ---------------------------------------------------------------------
 
 
+@contextmanager
+def state_partitions(spark, n: int | None):
+    """Start streaming queries inside this block with ``n`` state partitions.
+
+    A stateful query fixes its number of state partitions (the shuffle
+    partitions of its aggregates) when it first starts, from the session it
+    clones at start, and keeps it across restarts.  Setting it per query
+    keeps a small stream from running hundreds of state tasks per
+    micro-batch, and a large one from being stuck with too few.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def materialized(batch: DataFrame) -> DataFrame:
     """Persist ``batch`` and evaluate every partition of it once.
 
