@@ -96,3 +96,15 @@ def test_jdbc_statements_carry_no_values():
     assert "popular_genres_staging" in merge and "LOWER(t.genre) = LOWER(s.genre)" in merge
     assert record.startswith("INSERT INTO popular_genres_applied")
     assert "'" not in merge + record
+
+
+def test_replay_guard_survives_many_commits(spark, scratch):
+    store = open_store(spark, f"{scratch}/store", spark.createDataFrame([("jazz", 0)], schemas.COUNTS))
+    for b in range(4):
+        store.upsert(spark.createDataFrame([("jazz", b + 1)], schemas.COUNTS), writer="a", batch_id=b)
+    store.upsert(spark.createDataFrame([("pop", 9)], schemas.COUNTS), writer="b", batch_id=0)
+    reopened = CountsStore(spark, f"{scratch}/store")
+    assert reopened.version() == 4
+    assert reopened.last_batch("a") == 3 and reopened.last_batch("b") == 0
+    assert reopened.upsert(spark.createDataFrame([("jazz", 99)], schemas.COUNTS), writer="a", batch_id=2) is None
+    assert as_dict(reopened.read()) == {"jazz": 4, "pop": 9}
