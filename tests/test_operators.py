@@ -187,3 +187,29 @@ def test_store_diff_statuses(spark):
     computed = spark.createDataFrame([("rock", 5), ("jazz", 8), ("pop", 2), ("metal", 3)], schemas.COUNTS)
     got = {r["genre"]: r["status"] for r in audit.store_diff(stored, computed).collect()}
     assert got == {"Rock": "same", "jazz": "changed", "pop": "changed", "folk": "stale", "metal": "new"}
+
+
+def test_broadcast_only_within_the_size_bound(spark, capsys):
+    from genrepulse.operators.joins import bounded_broadcast
+
+    def plan(df) -> str:
+        df.explain()
+        return capsys.readouterr().out
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = spark.range(1000).withColumnRenamed("id", "k")
+        small = spark.range(10).withColumnRenamed("id", "k")
+        assert "BroadcastHashJoin" in plan(facts.join(bounded_broadcast(small, max_rows=10), "k"))
+        assert "BroadcastHashJoin" not in plan(facts.join(bounded_broadcast(small, max_rows=9), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_state_partitions_restores_the_session_setting(spark):
+    from genrepulse.streaming.queries import state_partitions
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with state_partitions(spark, 3):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
