@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 
 GENRE_DOMAIN = "Music Genre"
 HOLDOUT_MODULUS = 5
-NUM_TREES = 50
+NUM_TREES = 20
 MAX_DEPTH = 8
 SEED = 7
 
