@@ -102,7 +102,10 @@ def train_genre_classifier(
     for the held-out posts.  The model is saved to ``model_path`` if given.
     """
     labelled = labelled_posts(posts)
-    train = labelled.filter(~holdout_condition()).persist()
+    # Tree training aggregates over every partition on each pass; one
+    # partition per core (merged without a shuffle) keeps passes cheap.
+    cores = posts.sparkSession.sparkContext.defaultParallelism
+    train = labelled.filter(~holdout_condition()).coalesce(cores).persist()
     test = labelled.filter(holdout_condition())
     indexer = StringIndexer(inputCol="label", outputCol="label_index").fit(train)
     model = _pipeline(tuple(terms)).fit(indexer.transform(train))
