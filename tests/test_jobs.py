@@ -162,3 +162,14 @@ def test_post_files_round_trip_through_json(spark, odd, scratch):
     back = read_post_files(spark, f"{scratch}/json", fmt="json")
     assert back.schema == schemas.POSTS
     assert back.exceptAll(parquet_rows).count() == 0 and parquet_rows.exceptAll(back).count() == 0
+
+
+def test_search_over_ingested_table_skips_dedupe(spark, odd, scratch):
+    from genrepulse.operators.search import search_posts
+    from genrepulse.streaming.sources import table_glob
+
+    start_post_ingest(spark, table_glob(odd, "posts"), f"{scratch}/posts", f"{scratch}/ck").awaitTermination()
+    landed = read_posts_table(spark, f"{scratch}/posts")
+    direct = search_posts(tables.posts(spark, odd)).select("post_id", "text")
+    via_table = search_posts(landed, dedupe=False).select("post_id", "text")
+    assert direct.exceptAll(via_table).count() == 0 and via_table.exceptAll(direct).count() == 0
