@@ -215,3 +215,14 @@ def top_requested_genres(requests: DataFrame, catalog: DataFrame, k: int = TOP_K
         .agg(F.sum("n").cast("bigint").alias("requests"))
     )
     return ranked(per_key, k, "requests", "genre")
+
+
+def requests_per_day(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``(genre, day, count)``: distinct requests per catalog key and day of
+    request; copied log rows share a request id and count once."""
+    keyed = _keyed(catalog)
+    return (
+        requests.join(keyed, F.lower(F.col("genre")) == F.col("_key"), "inner")
+        .groupBy(F.col("_catalog_genre").alias("genre"), F.to_date("requested_at").alias("day"))
+        .agg(F.countDistinct("request_id").alias("count"))
+    )

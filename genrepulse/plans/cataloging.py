@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from genrepulse.operators import catalog as catalog_ops
+from genrepulse.operators import counts as count_ops
 from genrepulse.operators import ranking
 from genrepulse.plans.common import SQL_VALID_CATALOG, SQL_VOCAB
 from genrepulse.session import scratch_path
@@ -174,3 +175,22 @@ _CATALOG_REASONS_SQL = """SELECT genre, description,
 FROM genres g"""
 LOAD_GENRE_CATALOG_SQL = f"""SELECT genre, description, reason IS NULL AS accepted, reason
 FROM ({_CATALOG_REASONS_SQL})"""
+
+
+def request_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(genre, day, count, previous, change, moving_avg)``: detail-page
+    requests per catalog genre and day, against the previous day with
+    requests and the seven-day moving average."""
+    daily = catalog_ops.requests_per_day(tables.genre_requests(spark, data_dir), _catalog(spark, data_dir))
+    return count_ops.genre_trend(daily)
+
+
+REQUEST_TREND_SQL = f"""WITH {SQL_VALID_CATALOG},
+d AS (SELECT v.genre, CAST(r.requested_at AS DATE) AS day, count(DISTINCT r.request_id) AS count
+      FROM genre_requests r JOIN valid_catalog v ON lower(v.genre) = lower(r.genre) GROUP BY 1, 2)
+SELECT genre, day, count,
+       lag(count) OVER (PARTITION BY genre ORDER BY day) AS previous,
+       count - lag(count) OVER (PARTITION BY genre ORDER BY day) AS change,
+       sum(count) OVER (PARTITION BY genre ORDER BY day
+                        RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) / 7.0 AS moving_avg
+FROM d"""
