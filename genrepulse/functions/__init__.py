@@ -6,6 +6,7 @@ from genrepulse.functions.display import (
     genre_link,
     ranking_label,
 )
+from genrepulse.functions.time import utc_as_wall_clock, wall_clock_as_utc
 from genrepulse.functions.text import (
     LINE_BREAK,
     mentions_any,
@@ -26,4 +27,6 @@ __all__ = [
     "split_words",
     "strip_non_word_edges",
     "term_pattern",
+    "utc_as_wall_clock",
+    "wall_clock_as_utc",
 ]
