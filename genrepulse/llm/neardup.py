@@ -10,9 +10,9 @@ Pairs of similarity 0.8 further apart meet unless every chunk holds two or
 more differences, which happens to about 1 in 40,000.
 
 Equal sets are folded into one first.  In a bucket of sets with one key, the
-first pass only compares each set with the bucket's smallest, so a group of
-copies costs one comparison per copy.  The second pass compares the pairs of
-a bucket that the links so far leave in different components.  Every link is
+first pass only compares each set with the few that meet most others, so a
+group of copies costs a few comparisons per copy.  The second pass compares the
+pairs of a bucket that the links so far leave in different components.  Every link is
 confirmed on the full shingle sets, and no pair is given up.
 """
 
@@ -36,6 +36,9 @@ VALUES = CHUNKS * CHUNK_VALUES
 #: Four values are packed into a long.
 LONGS = VALUES // 4
 
+#: Sets per bucket that all others are compared with first.
+HUBS = 3
+
 #: Pairs further apart are not compared in full: at a similarity of 0.8, one
 #: pair in a hundred million differs in more than 22 of 40 values.
 MOST_DIFFERENT = 22
@@ -185,32 +188,36 @@ def near_duplicates(
     )
 
     keyed = sets.select("rank", F.explode(_bucket_keys(F.col("signature"))).alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last")
-    members = scratch.write(keyed.join(shared.select("key", "first"), "key"))
+    sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("others")).where("others > 1")
+    members = scratch.write(keyed.join(sizes, "key"))
+    # A text that others were copied from meets more sets than its copies do,
+    # which may be too far from each other to be linked directly.
+    meetings = members.groupBy("rank").agg(F.sum("others").alias("meetings"))
+    met = members.select("key", "rank").join(meetings, "rank")
+    most_met = Window.partitionBy("key").orderBy(F.desc("meetings"), "rank")
+    hubs = met.withColumn("place", F.row_number().over(most_met)).where(F.col("place") <= HUBS)
+
+    # Full sets of all that share a bucket, from one text for each.
+    samples = sets.join(meetings.select("rank"), "rank").select(
+        "rank", F.col("sample.id").alias("sample_id"), F.col("sample.text_hash").alias("sample_hash")
+    )
+    texts = docs.select(named(id).alias("id"), named(text).alias("text"))
+    full = scratch.write(
+        texts.join(samples, F.col("id").eqNullSafe(F.col("sample_id")) & (F.xxhash64("text") == F.col("sample_hash")))
+        .groupBy("rank")
+        .agg(F.first("text").alias("text"))
+        .select("rank", _shingle_arrays(words)("text").alias("shingles"))
+    )
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) of ranks whose full sets are similar enough."""
-        close = scratch.write(pairs)
-        wanted = close.select(F.col("a").alias("rank")).union(close.select("b")).distinct()
-        samples = sets.join(wanted, "rank").select(
-            "rank", F.col("sample.id").alias("sample_id"), F.col("sample.text_hash").alias("sample_hash")
-        )
-        texts = docs.select(named(id).alias("id"), named(text).alias("text"))
-        full = scratch.write(
-            texts.join(samples, F.col("id").eqNullSafe(F.col("sample_id")) & (F.xxhash64("text") == F.col("sample_hash")))
-            .groupBy("rank")
-            .agg(F.first("text").alias("text"))
-            .select("rank", _shingle_arrays(words)("text").alias("shingles"))
-        )
         common = F.size(F.array_intersect("one", "other"))
-        links = scratch.write(
-            close.join(full.select(F.col("rank").alias("a"), F.col("shingles").alias("one")), "a")
+        return scratch.write(
+            pairs.join(full.select(F.col("rank").alias("a"), F.col("shingles").alias("one")), "a")
             .join(full.select(F.col("rank").alias("b"), F.col("shingles").alias("other")), "b")
             .where(100 * common >= percent * (F.size("one") + F.size("other") - common))
             .select("a", "b")
         )
-        scratch.drop(full)
-        return links
 
     def with_sets(pairs: DataFrame) -> DataFrame:
         side = lambda name: sets.select(
@@ -221,8 +228,14 @@ def near_duplicates(
     allowed = _sizes_allow(F.col("n_a"), F.col("n_b"), percent) & (
         _distance(F.col("signature_a"), F.col("signature_b")) <= MOST_DIFFERENT
     )
-    with_first = members.where("rank > first").select(F.col("first").alias("a"), F.col("rank").alias("b")).distinct()
-    links = confirmed(with_sets(with_first).where(allowed).select("a", "b"))
+    with_hubs = (
+        members.join(hubs.select("key", F.col("rank").alias("hub")), "key")
+        .where("rank != hub")
+        .select(F.least("rank", "hub").alias("a"), F.greatest("rank", "hub").alias("b"))
+        .distinct()
+    )
+    near_hubs = scratch.write(with_sets(with_hubs).where(allowed).select("a", "b"))
+    links = confirmed(near_hubs)
     components = connected_components(links, scratch)
 
     # What is left: pairs of a bucket whose sets are in different components.
@@ -232,9 +245,24 @@ def near_duplicates(
     undecided = (
         placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     )
+    open_members = scratch.write(placed.join(undecided.select("key"), "key"))
+    # Shingles that no other of these sets has can't be in any intersection.
+    # They rule out pairs of texts that were edited in different places.
+    own_shingles = (
+        full.join(open_members.select("rank").distinct(), "rank")
+        .select("rank", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("rank").alias("rank"), F.count(F.lit(1)).alias("sets"))
+        .where("sets = 1")
+        .groupBy("rank")
+        .agg(F.count(F.lit(1)).alias("own"))
+    )
     open_members = scratch.write(
-        placed.join(undecided.select("key"), "key").join(sets.select("rank", "n", "signature"), "rank")
+        open_members.join(sets.select("rank", "n", "signature"), "rank")
+        .join(own_shingles, "rank", "left")
+        .withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
     )
+    most_common = F.least("one.common", "other.common")
     one, other = open_members.alias("one"), open_members.alias("other")
     apart = (
         one.join(
@@ -242,14 +270,14 @@ def near_duplicates(
             (F.col("one.key") == F.col("other.key"))
             & (F.col("one.rank") < F.col("other.rank"))
             & (F.col("one.component") != F.col("other.component"))
-            & _sizes_allow(F.col("one.n"), F.col("other.n"), percent)
+            & (100 * most_common >= percent * (F.col("one.n") + F.col("other.n") - most_common))
             & (_distance(F.col("one.signature"), F.col("other.signature")) <= MOST_DIFFERENT),
         )
         .select(F.col("one.rank").alias("a"), F.col("other.rank").alias("b"))
         .distinct()
-        .join(with_first, ["a", "b"], "left_anti")
+        .join(near_hubs, ["a", "b"], "left_anti")
     )
-    components = connected_components(links.union(confirmed(apart)), scratch)
+    components = connected_components(links.union(confirmed(scratch.write(apart))), scratch)
 
     grouped = sets.join(components.withColumnRenamed("node", "rank"), "rank", "left").select(
         "set_id", "first_id", F.coalesce("component", "rank").alias("component")
