@@ -39,9 +39,12 @@ LONGS = VALUES // 4
 #: Sets per bucket that all others are compared with first.
 HUBS = 3
 
-#: Pairs further apart are not compared in full: at a similarity of 0.8, one
-#: pair in a hundred million differs in more than 22 of 40 values.
-MOST_DIFFERENT = 22
+#: A shingle is rare if at most so many of the sets in question have it.
+RARE = 8
+
+#: Pairs that differ in more of the 640 bits are not compared in full: at a
+#: similarity of 0.8, fewer than one in a hundred million does.
+MOST_DIFFERENT = 200
 
 _random = np.random.default_rng(20240229)
 _FACTORS = _random.integers(1, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -137,19 +140,8 @@ def _bucket_keys(signature_column: Column) -> Column:
 
 
 def _distance(one: Column, other: Column) -> Column:
-    """Number of values in which two signatures differ.
-
-    Each differing value leaves at least one set bit among the 16 of its
-    place; folding them onto the lowest bit lets one bit count add them up.
-    """
-
-    def differing(k: int) -> Column:
-        bits = one[k].bitwiseXOR(other[k])
-        for shift in (8, 4, 2, 1):
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
-        return F.bit_count(bits.bitwiseAND(0x0001000100010001))
-
-    return reduce(Column.__add__, map(differing, range(LONGS)))
+    """Number of bits in which two signatures differ; about half of a differing value's."""
+    return reduce(Column.__add__, [F.bit_count(one[k].bitwiseXOR(other[k])) for k in range(LONGS)])
 
 
 def _sizes_allow(one: Column, other: Column, percent: int) -> Column:
@@ -246,37 +238,62 @@ def near_duplicates(
         placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     )
     open_members = scratch.write(placed.join(undecided.select("key"), "key"))
-    # Shingles that no other of these sets has can't be in any intersection.
-    # They rule out pairs of texts that were edited in different places.
-    own_shingles = (
+    # Texts edited in different places have most shingles of their origin in
+    # common, but their other shingles are rare.  Two sets can share at most
+    # their frequent shingles and those rare ones that they do share.
+    holders = (
         full.join(open_members.select("rank").distinct(), "rank")
         .select("rank", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.min("rank").alias("rank"), F.count(F.lit(1)).alias("sets"))
-        .where("sets = 1")
-        .groupBy("rank")
-        .agg(F.count(F.lit(1)).alias("own"))
+        .agg(F.count(F.lit(1)).alias("sets"))
+        .where(F.col("sets") <= RARE)
     )
-    open_members = scratch.write(
-        open_members.join(sets.select("rank", "n", "signature"), "rank")
-        .join(own_shingles, "rank", "left")
-        .withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
+    rare = scratch.write(
+        full.join(open_members.select("rank", "component").distinct(), "rank")
+        .select("rank", "component", F.explode("shingles").alias("shingle"))
+        .join(holders, "shingle")
     )
-    most_common = F.least("one.common", "other.common")
-    one, other = open_members.alias("one"), open_members.alias("other")
-    apart = (
-        one.join(
+    counts = rare.groupBy("rank").agg(F.count(F.lit(1)).alias("rare"))
+    open_sets = scratch.write(
+        open_members.select("rank", "component").distinct().join(sets.select("rank", "n", "signature"), "rank")
+        .join(counts, "rank", "left")
+        .withColumn("frequent", F.col("n") - F.coalesce("rare", F.lit(0)))
+        .drop("rare")
+    )
+
+    def pairs_of(rows: DataFrame, key: str, condition: Column) -> DataFrame:
+        one, other = rows.alias("one"), rows.alias("other")
+        return one.join(
             other,
-            (F.col("one.key") == F.col("other.key"))
+            (F.col(f"one.{key}") == F.col(f"other.{key}"))
             & (F.col("one.rank") < F.col("other.rank"))
             & (F.col("one.component") != F.col("other.component"))
-            & (100 * most_common >= percent * (F.col("one.n") + F.col("other.n") - most_common))
-            & (_distance(F.col("one.signature"), F.col("other.signature")) <= MOST_DIFFERENT),
-        )
-        .select(F.col("one.rank").alias("a"), F.col("other.rank").alias("b"))
-        .distinct()
-        .join(near_hubs, ["a", "b"], "left_anti")
+            & condition,
+        ).select(F.col("one.rank").alias("a"), F.col("other.rank").alias("b"))
+
+    def possible(common: Column, one: str, other: str) -> Column:
+        return 100 * common >= percent * (F.col(one) + F.col(other) - common)
+
+    # A pair without a common rare shingle: only sets with few rare ones.
+    lone = open_sets.where(possible(F.col("frequent"), "n", "frequent"))
+    without_rare = pairs_of(
+        open_members.drop("component").join(lone, "rank"),
+        "key",
+        possible(F.least("one.frequent", "other.frequent"), "one.n", "other.n")
+        & (_distance(F.col("one.signature"), F.col("other.signature")) <= MOST_DIFFERENT),
+    ).distinct()
+    # A pair with some: at most RARE sets meet in a shingle.
+    with_rare = pairs_of(rare.where("sets > 1"), "shingle", F.lit(True)).groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+    side = lambda name: open_sets.select(
+        F.col("rank").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("n", "frequent", "signature")]
+    )
+    with_rare = (
+        with_rare.join(side("a"), "a")
+        .join(side("b"), "b")
+        .where(possible(F.least("frequent_a", "frequent_b") + F.col("shared"), "n_a", "n_b") & allowed)
+        .select("a", "b")
     )
+    apart = without_rare.union(with_rare).distinct().join(near_hubs, ["a", "b"], "left_anti")
     components = connected_components(links.union(confirmed(scratch.write(apart))), scratch)
 
     grouped = sets.join(components.withColumnRenamed("node", "rank"), "rank", "left").select(
