@@ -68,7 +68,12 @@ class _Part:
         ]
 
     def rare_words(self, counts: np.ndarray) -> list[tuple[int, int, int, int]]:
-        """(term, item, position, words needed) of the rarest words of all windows."""
+        """(term, item, position, words needed) of the rarest words of all windows.
+
+        Words that the corpus doesn't have come last: a proximity match can do
+        without them.
+        """
+        counts = np.where(counts == 0, np.iinfo(np.int64).max, counts)
         found = []
         for number, item in enumerate(self.items):
             width = min(self.window, len(item))
