@@ -14,7 +14,7 @@ from genrepulse.functions.text import (
     strip_non_word_edges,
     term_pattern,
 )
-from genrepulse.functions.time import utc_as_wall_clock, wall_clock_as_utc
+from genrepulse.functions.time import utc_as_wall_clock, wall_clock_as_utc, wall_clock_hour
 
 __all__ = [
     "LINE_BREAK",
@@ -29,4 +29,5 @@ __all__ = [
     "term_pattern",
     "utc_as_wall_clock",
     "wall_clock_as_utc",
+    "wall_clock_hour",
 ]

@@ -48,7 +48,8 @@ def split_words(line: Column, sep: str = " ") -> Column:
     Case, punctuation, tabs and other spaces stay inside pieces, and two
     separators in a row give an empty piece.
     """
-    return F.split(line, _quote(sep), -1)
+    # A pattern of one plain character is split without a regex engine.
+    return F.split(line, sep if sep == " " or sep.isalnum() else _quote(sep), -1)
 
 
 def strip_non_word_edges(token: Column) -> Column:

@@ -1,18 +1,14 @@
 """Approximate statistics in one bounded-memory pass.
 
 Distinct counts use Spark's HyperLogLog++ aggregate, quantiles its
-Greenwald-Khanna summary, both mergeable partial aggregates.  Heavy hitters
-use Misra-Gries summaries built per task with Arrow compute kernels over the
-task's Arrow batches and merged by a keyed sum: a task holds at most ``4k``
-counters plus one batch.
+Greenwald-Khanna summary and heavy hitters its frequent-items sketch, all of
+them mergeable partial aggregates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +17,10 @@ DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile summary: error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
-# Heavy hitters: report words above SUPPORT of all words; each summary keeps
-# COUNTERS counters, so an estimate is at most N / (COUNTERS + 1) low.
+# Heavy hitters: report words above SUPPORT of all words; the sketch tracks up
+# to COUNTERS words.
 HEAVY_HITTER_SUPPORT = 0.001
-HEAVY_HITTER_COUNTERS = 5_000
+HEAVY_HITTER_COUNTERS = 100_000
 
 
 def approx_distinct(df: DataFrame, column: str, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -58,53 +54,6 @@ def approx_length_quantiles(
     )
 
 
-def _prune(counters: pa.Table, k: int) -> pa.Table:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest count from
-    all and drop those that reach zero (the mergeable Misra-Gries step)."""
-    top = pc.select_k_unstable(counters, k + 1, sort_keys=[("count", "descending")])
-    cut = pc.min(pc.take(counters.column("count"), top)).as_py()
-    kept = counters.filter(pc.greater(counters.column("count"), cut))
-    return kept.set_column(1, "count", pc.subtract(kept.column("count"), cut))
-
-
-def _misra_gries(k: int):
-    prune_at = 4 * k
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = pa.table({"word": pa.array([], pa.string()), "count": pa.array([], pa.int64())})
-        total = 0
-        for batch in batches:
-            words = batch.column(0)
-            total += len(words)
-            seen = pc.value_counts(words)
-            counters = (
-                pa.concat_tables(
-                    [counters, pa.table({"word": seen.field("values"), "count": seen.field("counts").cast(pa.int64())})]
-                )
-                .group_by("word")
-                .aggregate([("count", "sum")])
-                .rename_columns(["word", "count"])
-            )
-            # Pruning lazily keeps the same bound: every prune removes at
-            # least (k + 1) times what it subtracts from any one word.
-            if counters.num_rows > prune_at:
-                counters = _prune(counters, k)
-        if counters.num_rows > k:
-            counters = _prune(counters, k)
-        n = counters.num_rows
-        # One extra row carries the number of words this task saw.
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.concat_arrays([counters.column("word").combine_chunks(), pa.array([None], pa.string())]),
-                pa.concat_arrays([counters.column("count").combine_chunks(), pa.array([0], pa.int64())]),
-                pa.array([None] * n + [total], pa.int64()),
-            ],
-            names=["word", "count", "total"],
-        )
-
-    return summarize
-
-
 def approx_top_words(
     words: DataFrame,
     support: float = HEAVY_HITTER_SUPPORT,
@@ -112,23 +61,18 @@ def approx_top_words(
 ) -> DataFrame:
     """``(word, views)``: heavy hitters with estimated counts.
 
-    Every word with at least ``support`` of all words is reported; an
-    estimate is low by at most N / (counters + 1), and words are reported
-    when their estimate reaches half the support, so nothing below half the
-    support appears either.
+    Words are reported when their estimate reaches three quarters of
+    ``support``.  With an estimate off by less than a quarter of it, every word
+    with at least ``support`` of all words is reported and none below half of
+    it.  No more than 2 / ``support`` words can reach half the support, so
+    asking the sketch for that many leaves none out.
     """
-    # The summaries (at most ``counters`` rows per task) are checkpointed to
-    # the shared checkpoint folder, so the total and the report both read
-    # them instead of running the word pipeline twice.
-    summaries = (
-        words.select("word")
-        .mapInArrow(_misra_gries(counters), "word string, count long, total long")
-        .checkpoint()
+    most = min(counters, math.ceil(2 / support))
+    summary = words.agg(
+        F.expr(f"approx_top_k(word, {most}, {counters})").alias("top"), F.count("word").alias("total")
     )
-    merged = summaries.groupBy("word").agg(
-        F.sum("count").alias("views"), F.sum("total").alias("total")
+    return (
+        summary.select(F.explode("top").alias("top"), "total")
+        .where(F.col("top.count") >= F.lit(0.75 * support) * F.col("total"))
+        .select(F.col("top.item").alias("word"), F.col("top.count").cast("bigint").alias("views"))
     )
-    n = merged.filter(F.col("word").isNull()).agg(F.sum("total")).scalar()
-    return merged.filter(
-        F.col("word").isNotNull() & (F.col("views") >= F.lit(support / 2) * n)
-    ).select("word", F.col("views").cast("bigint").alias("views"))

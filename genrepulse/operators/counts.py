@@ -87,21 +87,22 @@ def genre_cooccurrence(accepted: DataFrame, key: str = "post_id") -> DataFrame:
 def genre_trend(daily: DataFrame, days: int = 7) -> DataFrame:
     """``(genre, day, count, previous, change, moving_avg)`` from daily counts.
 
-    ``previous`` is the count of the genre's previous day with mentions,
-    ``change`` the difference to it, ``moving_avg`` the mean count over the
-    ``days`` calendar days ending with this one (days without mentions count
-    as zero).  The window is partitioned by genre over the aggregated daily
-    rows, so a partition holds one row per day, however hot the genre.
+    ``previous`` is the genre's count of the calendar day before, 0 without
+    mentions, and ``change`` the difference to it.  ``moving_avg`` is the mean
+    count over the ``days`` calendar days ending with this one, days without
+    mentions counting as zero; days before the first of the whole table don't
+    count.  Windows hold one row per genre and day, however hot the genre.
     """
-    by_day = Window.partitionBy("genre").orderBy("day")
-    span = Window.partitionBy("genre").orderBy(F.unix_date("day")).rangeBetween(-(days - 1), 0)
+    by_day = Window.partitionBy("genre").orderBy(F.unix_date("day"))
+    previous = F.coalesce(F.sum("count").over(by_day.rangeBetween(-1, -1)), F.lit(0))
+    covered = F.date_diff("day", F.min("day").over(Window.partitionBy())) + 1
     return daily.select(
         "genre",
         "day",
         "count",
-        F.lag("count").over(by_day).alias("previous"),
-        (F.col("count") - F.lag("count").over(by_day)).alias("change"),
-        (F.sum("count").over(span) / F.lit(float(days))).alias("moving_avg"),
+        previous.alias("previous"),
+        (F.col("count") - previous).alias("change"),
+        (F.sum("count").over(by_day.rangeBetween(-(days - 1), 0)) / F.least(covered, F.lit(days))).alias("moving_avg"),
     )
 
 

@@ -20,27 +20,26 @@ from pyspark.sql import functions as F
 from genrepulse.operators.joins import bounded_broadcast
 from genrepulse.operators.tokens import vocabulary
 
-MIN_REST_LENGTH = 2
-MIN_REST_OCCURRENCES = 2
-
 
 def fused_words(
     word_counts: DataFrame,
     genre_terms: DataFrame,
-    min_rest_length: int = MIN_REST_LENGTH,
-    min_rest_occurrences: int = MIN_REST_OCCURRENCES,
 ) -> DataFrame:
-    """``(token, first_part, second_part, genre, occurrences)`` from
-    ``word_counts`` ``(word, views)``: tokens that are a vocabulary spelling
-    glued to another token of the stream, on either side."""
+    """``(token, first_part, second_part, genre, occurrences, rest_alone)``
+    from ``word_counts`` ``(word, views)``: tokens that are a vocabulary
+    spelling glued to another token of the stream, on either side.
+
+    ``rest_alone`` counts how often the other part occurs alone.  An ordinary
+    word that happens to hold a spelling has a rare rest beside many
+    occurrences of its own; glued words have it the other way round."""
     vocab = vocabulary(genre_terms).filter(F.length("word") > 0)
     longest = vocab.agg(F.max(F.length("word"))).first()[0] or 0
     spellings = bounded_broadcast(vocab.withColumnRenamed("word", "_spelling"))
     tokens = word_counts.select(F.col("word").alias("token"), F.col("views").alias("occurrences")).filter(
-        F.length("token") > min_rest_length
+        F.length("token") > 1
     )
     n = F.length("token")
-    cut = F.explode(F.sequence(F.lit(1), F.least(n - F.lit(min_rest_length), F.lit(longest)))).alias("_cut")
+    cut = F.explode(F.sequence(F.lit(1), F.least(n - 1, F.lit(longest)))).alias("_cut")
     cuts = tokens.select("token", "occurrences", cut)
     # the spelling first, then the rest
     head = cuts.select(
@@ -54,10 +53,10 @@ def fused_words(
         F.expr("substring(token, 1, length(token) - _cut)").alias("first_part"),
         F.expr("substring(token, length(token) - _cut + 1)").alias("second_part"),
     ).join(spellings, F.col("second_part") == F.col("_spelling"), "inner").withColumn("_rest", F.col("first_part"))
-    standalone = word_counts.filter(F.col("views") >= min_rest_occurrences).select(F.col("word").alias("_rest"))
+    standalone = word_counts.select(F.col("word").alias("_rest"), F.col("views").alias("rest_alone"))
     return (
         head.unionByName(tail)
-        .join(standalone, "_rest", "left_semi")
-        .select("token", "first_part", "second_part", "genre", "occurrences")
+        .join(standalone, "_rest")
+        .select("token", "first_part", "second_part", "genre", "occurrences", "rest_alone")
         .distinct()
     )

@@ -189,8 +189,10 @@ REQUEST_TREND_SQL = f"""WITH {SQL_VALID_CATALOG},
 d AS (SELECT v.genre, CAST(r.requested_at AS DATE) AS day, count(DISTINCT r.request_id) AS count
       FROM genre_requests r JOIN valid_catalog v ON lower(v.genre) = lower(r.genre) GROUP BY 1, 2)
 SELECT genre, day, count,
-       lag(count) OVER (PARTITION BY genre ORDER BY day) AS previous,
-       count - lag(count) OVER (PARTITION BY genre ORDER BY day) AS change,
-       sum(count) OVER (PARTITION BY genre ORDER BY day
-                        RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) / 7.0 AS moving_avg
-FROM d"""
+       coalesce(sum(count) OVER yesterday, 0) AS previous,
+       count - coalesce(sum(count) OVER yesterday, 0) AS change,
+       sum(count) OVER week / least(7, date_diff('day', min(day) OVER (), day) + 1) AS moving_avg
+FROM d
+WINDOW yesterday AS (PARTITION BY genre ORDER BY day
+                     RANGE BETWEEN INTERVAL 1 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING),
+       week AS (PARTITION BY genre ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings that suit these jobs on any cluster size: AQE re-plans shuffles at
@@ -44,6 +45,11 @@ def build_session(
     return builder.getOrCreate()
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 

@@ -7,8 +7,9 @@ created_at), kept in a quarantine folder, and valid ones, which are merged
 into the posts table by post_id: among all deliveries of a post the one
 with the latest ``fetched_at``, then the greatest ``fetch_id`` wins.  The
 table is bucketed by a hash of post_id, and a merge rewrites only the
-buckets the batch touches.  Each merge is published as the version
-numbered by the batch id, so a replayed batch cannot apply twice and
+buckets the batch touches.  Each merge is published as a version of its own
+that names the stream and batch it came from, so a replayed batch cannot apply
+twice, a stream with a new checkpoint is not mistaken for a replay, and
 readers never see half a merge.
 """
 
@@ -21,8 +22,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from genrepulse import schemas
+from genrepulse.session import is_missing_path
 from genrepulse.operators.posts import latest_delivery
-from genrepulse.streaming.queries import materialized
 from genrepulse.streaming.sources import read_post_stream
 
 def read_post_files(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -40,6 +41,9 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("version", T.LongType()),
         T.StructField("bucket", T.IntegerType()),
         T.StructField("data_version", T.LongType()),
+        T.StructField("buckets", T.IntegerType()),
+        T.StructField("writer", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
     ]
 )
 DEFAULT_BUCKETS = 64
@@ -71,7 +75,9 @@ class BucketedPostsTable:
                 .option("recursiveFileLookup", "true")
                 .parquet(f"{self.root}/manifests")
             )
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             return None
 
     def manifest(self) -> tuple[int | None, dict[int, int]]:
@@ -84,7 +90,7 @@ class BucketedPostsTable:
         if version is None:
             return None, {}
         rows = manifests.filter(F.col("version") == version).collect()
-        return version, {r["bucket"]: r["data_version"] for r in rows}
+        return version, {r["bucket"]: r["data_version"] for r in rows if r["bucket"] is not None}
 
     def _paths(self, placement: dict[int, int], buckets) -> list[str]:
         return [f"{self.root}/data/{placement[b]}/_bucket={b}" for b in sorted(buckets) if b in placement]
@@ -96,51 +102,67 @@ class BucketedPostsTable:
             return self.spark.createDataFrame([], schemas.POSTS)
         return self.spark.read.schema(schemas.POSTS).parquet(*paths)
 
-    def merge(self, rows: DataFrame, version: int) -> bool:
-        """Merge ``rows`` (post deliveries) as ``version``; False when that
-        version is already published (a replayed batch)."""
+    def merge(self, rows: DataFrame, batch_id: int, writer: str = "") -> bool:
+        """Merge ``rows`` (post deliveries), batch ``batch_id`` of ``writer``.
+
+        False when that batch or a later one of the writer is already merged.
+        A table written with another number of buckets is dealt out anew.
+        """
         current, placement = self.manifest()
-        if current is not None and current >= version:
+        if self.last_batch(writer) >= batch_id:
             return False
+        version = 0 if current is None else current + 1
         incoming = rows.select(*schemas.POSTS.fieldNames()).withColumn("_bucket", self.bucket_of(F.col("post_id")))
-        touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
-        old_paths = self._paths(placement, touched)
-        if old_paths:
-            old = self.spark.read.schema(schemas.POSTS).parquet(*old_paths)
+        if placement and self._stored_buckets(current) != self.buckets:
+            old, kept = self.read(), {}
+            touched = range(self.buckets)
+        else:
+            touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
+            old_paths = self._paths(placement, touched)
+            old = self.spark.read.schema(schemas.POSTS).parquet(*old_paths) if old_paths else None
+            kept = placement
+        if old is not None:
             incoming = old.withColumn("_bucket", self.bucket_of(F.col("post_id"))).unionByName(incoming)
-        merged = latest_delivery(incoming)
-        merged.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(
-            f"{self.root}/data/{version}"
+        data = f"{self.root}/data/{version}"
+        latest_delivery(incoming).repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(data)
+        if len(touched) == self.buckets and not kept:  # some of the new buckets may be empty
+            written = self.spark.read.parquet(data)
+            touched = [r[0] for r in written.select("_bucket").distinct().collect()] if "_bucket" in written.columns else []
+        placement = {**kept, **{b: version for b in touched}}
+        entries = [(version, b, v, self.buckets, writer, batch_id) for b, v in sorted(placement.items())]
+        manifest = self.spark.createDataFrame(
+            entries or [(version, None, None, self.buckets, writer, batch_id)], MANIFEST_SCHEMA
         )
-        placement = {**placement, **{b: version for b in touched}}
-        self.spark.createDataFrame(
-            [(version, b, v) for b, v in sorted(placement.items())], MANIFEST_SCHEMA
-        ).coalesce(1).write.mode("overwrite").parquet(f"{self.root}/manifests/{version}")
+        manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/manifests/{version}")
         return True
 
+    def last_batch(self, writer: str) -> int:
+        """The last merged batch of ``writer``, -1 before its first."""
+        manifests = self._manifests()
+        last = manifests and manifests.filter(F.col("writer") == writer).agg(F.max("batch_id")).first()[0]
+        return -1 if last is None else last
+
+    def _stored_buckets(self, version: int) -> int:
+        return self._manifests().filter(F.col("version") == version).first()["buckets"]
+
 
 class PostTableSink:
     """``foreachBatch`` handler that quarantines invalid rows and merges the
     rest into the bucketed posts table under ``root``."""
 
-    def __init__(self, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(self, root: str, writer: str, buckets: int = DEFAULT_BUCKETS) -> None:
         self.root = root.rstrip("/")
+        self.writer = writer
         self.buckets = buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = materialized(batch)
-        try:
-            table = BucketedPostsTable(spark, f"{self.root}/table", self.buckets)
-            current, _ = table.manifest()
-            if current is not None and current >= batch_id:
-                return
-            batch.filter(rejected_condition()).write.mode("overwrite").parquet(
-                f"{self.root}/quarantine/batch_id={batch_id}"
-            )
-            table.merge(batch.filter(~rejected_condition()), batch_id)
-        finally:
-            batch.unpersist()
+        table = BucketedPostsTable(batch.sparkSession, f"{self.root}/table", self.buckets)
+        if table.last_batch(self.writer) >= batch_id:
+            return
+        current, _ = table.manifest()
+        version = 0 if current is None else current + 1
+        batch.filter(rejected_condition()).write.mode("overwrite").parquet(f"{self.root}/quarantine/version={version}")
+        table.merge(batch.filter(~rejected_condition()), batch_id, self.writer)
 
 
 def start_post_ingest(
@@ -151,10 +173,15 @@ def start_post_ingest(
     fmt: str = "parquet",
     available_now: bool = True,
     buckets: int = DEFAULT_BUCKETS,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Ingest every post file under ``landing`` not ingested before."""
-    stream = read_post_stream(spark, landing, fmt)
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(PostTableSink(root, buckets))
+    """Ingest every post file under ``landing`` that ``checkpoint`` has not seen.
+
+    ``max_files_per_trigger`` bounds what one merge takes of a backlog.
+    """
+    stream = read_post_stream(spark, landing, fmt, max_files_per_trigger)
+    sink = PostTableSink(root, checkpoint, buckets)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -24,7 +24,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genrepulse.store.counts_store import MAX_KEY_LENGTH
+
+# Width of the key column of the database table.
+MAX_KEY_LENGTH = 30
 
 Executor = Callable[[Sequence[str]], None]
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from genrepulse.session import is_missing_path
+
 MARKER_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
 
 
@@ -25,7 +27,9 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
             .option("recursiveFileLookup", "true")
             .parquet(f"{root.rstrip('/')}/commits")
         )
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return None
     return markers.agg(F.max("version")).first()[0]
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from genrepulse.functions.time import utc_as_wall_clock, wall_clock_as_utc
+from genrepulse.functions.time import utc_as_wall_clock, wall_clock_as_utc, wall_clock_hour
 from genrepulse.operators.catalog import describe_requests
 from genrepulse.operators.counts import genre_counts, word_counts
 from genrepulse.operators.search import search_condition
@@ -88,7 +88,7 @@ def qualifying_posts(posts: DataFrame) -> DataFrame:
 def stream_hourly_genre_counts(posts: DataFrame, genre_terms: DataFrame) -> DataFrame:
     """``(window_start, genre, count)`` by hour of creation; every delivered
     row counts whenever it arrives, so no window is ever closed."""
-    hits = qualifying_posts(posts).withColumn("window_start", F.date_trunc("hour", "created_at"))
+    hits = qualifying_posts(posts).withColumn("window_start", wall_clock_hour(F.col("created_at")))
     accepted = accepted_words(post_words(hits, keep=("window_start",)), genre_terms)
     return genre_counts(accepted, by=("window_start",)).select("window_start", "genre", "count")
 
@@ -363,7 +363,9 @@ class KeyedUpdateLog:
         logged = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
         try:
             rows = spark.read.schema(logged).parquet(f"{self.root}/log")
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             return None
         return rows if after is None else rows.filter(F.col("batch_id") > after)
 

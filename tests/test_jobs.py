@@ -85,14 +85,14 @@ def test_fused_words_match_brute_force(spark):
     words = [w for line in lines for w in line.split(" ")]
     wc = spark.createDataFrame(list(Counter(words).items()), "word string, views long")
     got = {(r["token"], r["first_part"], r["second_part"]) for r in fused_words(wc, fixtures.genre_terms(spark)).collect()}
-    standalone = {w for w, c in Counter(words).items() if c >= 2}
+    standalone = set(words)
     expected = set()
     for token in set(words):
         for i in range(1, len(token)):
             a, b = token[:i], token[i:]
-            if a in fixtures.VOCAB_WORDS and b in standalone and len(b) >= 2:
+            if a in fixtures.VOCAB_WORDS and b in standalone:
                 expected.add((token, a, b))
-            if b in fixtures.VOCAB_WORDS and a in standalone and len(a) >= 2:
+            if b in fixtures.VOCAB_WORDS and a in standalone:
                 expected.add((token, a, b))
     assert got == expected and ("jazzweekend", "jazz", "weekend") in got and ("popcorn", "pop", "corn") in got
 

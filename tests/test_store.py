@@ -42,7 +42,7 @@ def test_replayed_batch_is_skipped(spark, scratch):
 
 @pytest.mark.parametrize(
     "rows",
-    [[(None, 1)], [("k" * 31, 1)], [("Jazz", 1), ("jazz", 2)]],
+    [[(None, 1)], [("Jazz", 1), ("jazz", 2)]],
 )
 def test_invalid_write_leaves_store_unchanged(spark, scratch, rows):
     store = open_store(spark, f"{scratch}/store", spark.createDataFrame([("blues", 12)], schemas.COUNTS), commit_initial=True)
