@@ -88,6 +88,35 @@ def test_apply_updates_twice_is_same_store(spark, scratch):
     assert once == as_dict(store.read()) == {"Rock": 2, "folk": None, "jazz": 3}
 
 
+def test_updates_give_the_same_store_however_they_are_split(spark, scratch):
+    rows = [
+        ("q1", 0, "rock", 2, 0), ("q1", 0, "Rock", 1, 0), ("q1", 0, "pop", 1, 0),
+        ("q1", 1, "rock", 5, 1),  # "Rock" keeps its total of 1
+        ("q1", 2, "noise", 9, 2), ("q1", 2, "jazz", 4, 2),
+        ("q2", 0, "Pop", 7, 5),  # a new query counts from zero
+    ]
+    terms = fixtures.genre_terms(spark)
+    initial = spark.createDataFrame([("Rock", 1), ("folk", None)], schemas.COUNTS)
+    batches = [rows[:3], rows[3:4], rows[:3], rows[4:6], rows[6:], rows]
+    split = open_store(spark, f"{scratch}/split", initial)
+    for batch in batches:
+        apply_updates(open_store(spark, f"{scratch}/split", initial), _updates(spark, batch), terms)
+    whole = open_store(spark, f"{scratch}/whole", initial)
+    apply_updates(whole, _updates(spark, rows), terms)
+    expected = {"Rock": 6, "folk": None, "pop": 7, "jazz": 4}
+    assert as_dict(split.read()) == as_dict(whole.read()) == expected
+
+
+def test_rows_of_a_failed_apply_are_not_counted(spark, scratch):
+    initial = spark.createDataFrame([("jazz", 1)], schemas.COUNTS)
+    store = open_store(spark, f"{scratch}/store", initial)
+    left_over = _updates(spark, [("q1", 5, "jazz", 99, 9)])
+    left_over.write.parquet(f"{scratch}/store/received/delivery=0")
+    seed_store(store, spark.createDataFrame([("pop", 3)], schemas.COUNTS))
+    apply_updates(store, _updates(spark, [("q1", 0, "jazz", 4, 0)]), fixtures.genre_terms(spark))
+    assert as_dict(store.read()) == {"jazz": 4, "pop": 3}
+
+
 def test_jdbc_statements_carry_no_values():
     from genrepulse.store.jdbc import JdbcCountsTable
 
