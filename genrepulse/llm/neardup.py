@@ -11,9 +11,10 @@ more differences, which happens to about 1 in 40,000.
 
 Equal sets are folded into one first.  In a bucket of sets with one key, the
 first pass only compares each set with the few that meet most others, so a
-group of copies costs a few comparisons per copy.  The second pass compares the
-pairs of a bucket that the links so far leave in different components.  Every link is
-confirmed on the full shingle sets, and no pair is given up.
+group of copies costs a few comparisons per copy.  The second pass looks at the
+pairs of a bucket that the links so far leave in different components.  Bounds on
+what two sets can have in common, which never rule out a link, leave few of them.
+Every link is confirmed on the full shingle sets, and no pair is given up.
 """
 
 from __future__ import annotations
@@ -46,6 +47,11 @@ RARE = 8
 #: similarity of 0.8, fewer than one in a hundred million does.
 MOST_DIFFERENT = 200
 
+#: Bits of a set's outline, see :func:`outline`.
+OUTLINE_BITS = 512
+#: Columns that hold an outline, 64 bits each.
+OUTLINE = [f"outline_{k}" for k in range(OUTLINE_BITS // 64)]
+
 _random = np.random.default_rng(20240229)
 _FACTORS = _random.integers(1, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _OFFSETS = _random.integers(0, 2**63, VALUES, dtype=np.uint64)
@@ -93,6 +99,16 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return ((least * _MIX) >> np.uint64(48)).astype("<u2").view("<i8")
 
 
+def outline(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``OUTLINE_BITS`` bits, whether an odd number of shingles falls on it.
+
+    A shingle that two sets share flips the same bit in both, so their outlines
+    differ in no more bits than the sets differ in shingles.
+    """
+    fallen = np.bincount((shingles % np.uint64(OUTLINE_BITS)).astype(np.int64), minlength=OUTLINE_BITS)
+    return np.packbits((fallen & 1).astype(np.uint8)).view("<i8")
+
+
 def _fingerprints(words: int):
     @F.pandas_udf("n long, set_id binary, signature array<long>")
     def fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -107,11 +123,15 @@ def _fingerprints(words: int):
 
 
 def _shingle_arrays(words: int):
-    @F.pandas_udf("array<long>")
-    def shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("shingles array<long>, " + ", ".join(f"{name} long" for name in OUTLINE))
+    def shingles(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hashes = _WordHashes()
         for texts in batches:
-            yield pd.Series([shingle_set(text, words, hashes).view(np.int64) for text in texts], dtype=object)
+            sets = [shingle_set(text, words, hashes) for text in texts]
+            outlines = np.array([outline(s) for s in sets], np.int64).reshape(-1, len(OUTLINE))
+            yield pd.DataFrame(
+                {"shingles": [s.view(np.int64) for s in sets], **dict(zip(OUTLINE, outlines.T, strict=True))}
+            )
 
     return shingles
 
@@ -198,7 +218,8 @@ def near_duplicates(
         texts.join(samples, F.col("id").eqNullSafe(F.col("sample_id")) & (F.xxhash64("text") == F.col("sample_hash")))
         .groupBy("rank")
         .agg(F.first("text").alias("text"))
-        .select("rank", _shingle_arrays(words)("text").alias("shingles"))
+        .select("rank", _shingle_arrays(words)("text").alias("s"))
+        .select("rank", "s.*")
     )
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -256,6 +277,7 @@ def near_duplicates(
     counts = rare.groupBy("rank").agg(F.count(F.lit(1)).alias("rare"))
     open_sets = scratch.write(
         open_members.select("rank", "component").distinct().join(sets.select("rank", "n", "signature"), "rank")
+        .join(full.select("rank", *OUTLINE), "rank")
         .join(counts, "rank", "left")
         .withColumn("frequent", F.col("n") - F.coalesce("rare", F.lit(0)))
         .drop("rare")
@@ -274,14 +296,20 @@ def near_duplicates(
     def possible(common: Column, one: str, other: str) -> Column:
         return 100 * common >= percent * (F.col(one) + F.col(other) - common)
 
+    # Sets of n and m shingles that are similar enough differ in at most
+    # (n + m) * (100 - percent) / (100 + percent) of them.
+    different = reduce(
+        Column.__add__, [F.bit_count(F.col(f"one.{k}").bitwiseXOR(F.col(f"other.{k}"))) for k in OUTLINE]
+    )
+    outlines_allow = (100 + percent) * different <= (100 - percent) * (F.col("one.n") + F.col("other.n"))
     # A pair without a common rare shingle: only sets with few rare ones.
     lone = open_sets.where(possible(F.col("frequent"), "n", "frequent"))
     without_rare = pairs_of(
-        open_members.drop("component").join(lone, "rank"),
+        open_members.drop("component").join(lone.drop("signature"), "rank"),
         "key",
-        possible(F.least("one.frequent", "other.frequent"), "one.n", "other.n")
-        & (_distance(F.col("one.signature"), F.col("other.signature")) <= MOST_DIFFERENT),
+        possible(F.least("one.frequent", "other.frequent"), "one.n", "other.n") & outlines_allow,
     ).distinct()
+    without_rare = with_sets(without_rare).where(allowed).select("a", "b")
     # A pair with some: at most RARE sets meet in a shingle.
     with_rare = pairs_of(rare.where("sets > 1"), "shingle", F.lit(True)).groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
     side = lambda name: open_sets.select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from genrepulse.llm.decontaminate import exact_matches, find_passages, matched_words
 from genrepulse.llm.mixing import first_words, mix_sources, mixed_copies, word_count
-from genrepulse.llm.neardup import drop_near_duplicates, near_duplicates
+from genrepulse.llm.neardup import drop_near_duplicates, near_duplicates, outline
 from genrepulse.llm.quality import FEATURES, fit, is_held_out, score_quality, text_features, train_quality_model
 from genrepulse.llm.sharding import shuffle_into_shards, text_bytes, write_shards
 
@@ -104,6 +104,38 @@ def test_near_duplicates_equal_brute_force(documents):
     assert kept.columns == docs.columns
 
 
+def test_outlines_differ_in_no_more_bits_than_sets_in_shingles():
+    random_numbers = np.random.default_rng(3)
+    for size in (0, 1, 40, 5000):
+        common, one, other = (random_numbers.integers(0, 2**63, n, dtype=np.uint64) for n in (size, 9, size // 3))
+        outlines = [outline(np.unique(np.concatenate([common, own]))) for own in (one, other)]
+        differing = sum(int(bits).bit_count() for bits in (outlines[0] ^ outlines[1]).view(np.uint64))
+        assert differing <= len(one) + len(other)
+
+
+def test_family_of_edited_copies_without_its_origin(spark):
+    # Made-up texts: copies of one text with one to five words replaced.
+    choose = random.Random(5)
+    origin = [f"w{k}" for k in range(60)]
+    texts = []
+    for _ in range(150):
+        words = list(origin)
+        for place in choose.sample(range(60), choose.randint(1, 5)):
+            words[place] = choose.choice("abc")
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[k : k + 4]) for k in range(57)} for t in texts]
+    smallest = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((smallest[a], smallest[b]))
+                smallest = [low if name == high else name for name in smallest]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs, words=4).collect()}
+    assert 1 < len(set(smallest)) < len(texts)
+    assert found == dict(enumerate(smallest))
+
+
 def test_near_duplicates_of_odd_tables(documents):
     assert near_duplicates(documents([])).count() == 0
     no_ids = drop_near_duplicates(documents([(None, "a b c", "x"), (None, "a b c", "x"), (None, "other", "x")]))
