@@ -7,7 +7,9 @@ restarted query resumes without losing or double counting input.
 
 Sinks that write tables are ``foreachBatch`` handlers that are idempotent
 per batch id: a batch replayed after a failure writes the same folder again
-or is recognised as committed and skipped.
+or is recognised as committed and skipped.  Batch ids count from 0 in every new
+checkpoint, so a sink folder belongs to the checkpoint that first wrote to it
+and a query with another one refuses to start on it.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +29,7 @@ from genrepulse.operators.catalog import describe_requests
 from genrepulse.operators.counts import genre_counts, word_counts
 from genrepulse.operators.search import search_condition
 from genrepulse.operators.tokens import accepted_words, line_words, post_words
+from genrepulse.session import is_missing_path
 from genrepulse.store import CountsStore
 from genrepulse.store.versioned import latest_version, publish, read_published
 
@@ -192,6 +195,27 @@ def materialized(batch: DataFrame) -> DataFrame:
     return batch
 
 
+def claim_folder(spark: SparkSession, root: str, checkpoint: str) -> None:
+    """Tie the sink folder ``root`` to ``checkpoint``.
+
+    Raises ``ValueError`` if another checkpoint's query has written there: its
+    batches would mix with those of the same ids from this one.
+    """
+    owner_path = f"{root.rstrip('/')}/_owner/checkpoint"
+    checkpoint = checkpoint.rstrip("/")
+    try:
+        owner = spark.read.schema("checkpoint string").parquet(owner_path).first()
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
+        owner = None
+    if owner is None:
+        claim = spark.range(1).select(F.lit(checkpoint).alias("checkpoint"))
+        claim.write.mode("overwrite").parquet(owner_path)
+    elif owner["checkpoint"] != checkpoint:
+        raise ValueError(f"{root} belongs to the query with checkpoint {owner['checkpoint']}, not {checkpoint}")
+
+
 def _start(
     df: DataFrame,
     checkpoint: str,
@@ -200,6 +224,8 @@ def _start(
     available_now: bool = True,
     name: str | None = None,
 ) -> StreamingQuery:
+    if isinstance(handler, FolderSink):
+        claim_folder(df.sparkSession, handler.root, checkpoint)
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -230,12 +256,16 @@ def start_append_to_folder(
     return writer.start()
 
 
-class SnapshotSink:
-    """Complete-mode sink: each trigger's full table is published as a
-    version numbered by its batch id; readers see the latest one."""
+class FolderSink:
+    """A handler that keeps batches by their id under ``root``."""
 
     def __init__(self, root: str) -> None:
-        self.root = root
+        self.root = root.rstrip("/")
+
+
+class SnapshotSink(FolderSink):
+    """Complete-mode sink: each trigger's full table is published as a
+    version numbered by its batch id; readers see the latest one."""
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         publish(batch.sparkSession, self.root, {"snapshot": batch}, version=batch_id)
@@ -246,13 +276,10 @@ def start_snapshot(counts: DataFrame, root: str, checkpoint: str, available_now:
     return _start(counts, checkpoint, "complete", SnapshotSink(root), available_now)
 
 
-class UpdatesSink:
+class UpdatesSink(FolderSink):
     """Keeps every update-mode batch as ``(batch_id, <batch columns>)`` under
     ``root/batch_id=<id>``; a replayed batch overwrites its own folder."""
 
-    def __init__(self, root: str) -> None:
-        self.root = root
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
 
@@ -306,7 +333,7 @@ def start_genre_upsert(
     return start_count_updates(counts, StoreUpsertSink(store, checkpoint), checkpoint, available_now)
 
 
-class FanoutSink:
+class FanoutSink(FolderSink):
     """One aggregate, two sinks: the genre store first, then the snapshot.
 
     The batch is the complete word-count table; genre totals are folded from
@@ -315,6 +342,7 @@ class FanoutSink:
     """
 
     def __init__(self, store: CountsStore, writer: str, genre_terms: DataFrame, snapshot_root: str) -> None:
+        super().__init__(snapshot_root)
         self.store_sink = StoreUpsertSink(store, writer)
         self.genre_terms = genre_terms
         self.snapshot = SnapshotSink(snapshot_root)
@@ -333,7 +361,7 @@ class FanoutSink:
             batch.unpersist()
 
 
-class KeyedUpdateLog:
+class KeyedUpdateLog(FolderSink):
     """Update-mode output kept as an append-only log, read as a keyed table.
 
     Each micro-batch's changed rows (keys with their new values) are written
@@ -346,7 +374,7 @@ class KeyedUpdateLog:
     """
 
     def __init__(self, root: str, keys: list[str], compact_every: int = 50) -> None:
-        self.root = root.rstrip("/")
+        super().__init__(root)
         self.keys = keys
         self.compact_every = compact_every
 
