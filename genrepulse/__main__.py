@@ -1,16 +1,18 @@
 """Run one job from the command line.
 
-    python -m genrepulse JOB DATA_DIR [--out PATH] [--show N]
+    python -m genrepulse JOB DATA_DIR [--work DIR] [--out PATH] [--show N]
 
 ``JOB`` is the name of a job function in ``genrepulse.plans`` (for example
 ``top_genres_described``), ``DATA_DIR`` the folder holding the tables.  The
 result is written as Parquet to ``--out`` or its first rows are printed.
-State goes under the session's ``spark.checkpoint.dir``.
+State goes under the session's ``spark.checkpoint.dir``; a streaming job keeps
+it in ``--work`` instead and resumes from there when run again.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from genrepulse.plans import cataloging, counting, learning, reports, searching, storing, streams
@@ -31,12 +33,15 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="genrepulse", description=__doc__.splitlines()[0])
     parser.add_argument("job")
     parser.add_argument("data_dir")
+    parser.add_argument("--work", help="folder in which a streaming job keeps its state from run to run")
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
     job = find_job(args.job)
+    if args.work and "work" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps no state from run to run")
     spark = build_session(f"genrepulse-{args.job}")
-    result = job(spark, args.data_dir)
+    result = job(spark, args.data_dir, **({"work": args.work} if args.work else {}))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -3,7 +3,12 @@
 Each job reads its table as a stream (the file source, replayable from the
 checkpoint), runs until the input available at start is processed
 (``availableNow``), and returns what its sink committed.  State, checkpoints
-and sink folders go under the session's shared checkpoint folder.
+and sink folders go to the folder ``work``; a later run with the same one takes
+up what has landed since.  Without it, each run starts anew in a folder of its
+own under the session's shared checkpoint folder.
+
+A table may be one file or a folder of files.  Jobs whose result depends on how
+input arrives take ``landed``, a folder that files land in, to read in its place.
 """
 
 from __future__ import annotations
@@ -44,17 +49,17 @@ def _folder(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(root)
 
 
-def read_line_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_line_stream_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """``(value)``: every received line, landed through the exactly-once file sink."""
-    root = scratch_path(spark, "read_line_stream")
+    root = work or scratch_path(spark, "read_line_stream")
     lines = read_line_stream(spark, table_glob(data_dir, "feed_lines")).select("value")
     _run(spark, lambda: q.start_append_to_folder(lines, f"{root}/out", f"{root}/checkpoint"))
     return spark.read.schema(q.LINE_ONLY_SCHEMA).parquet(f"{root}/out")
 
 
-def ingest_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_feed_lines(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Land the line stream into a folder, one row per received line."""
-    root = scratch_path(spark, "ingest_feed_lines")
+    root = work or scratch_path(spark, "ingest_feed_lines")
     lines = read_line_stream(spark, table_glob(data_dir, "feed_lines"))
     _run(spark, lambda: q.start_append_to_folder(lines, f"{root}/out", f"{root}/checkpoint"))
     return spark.read.schema(schemas.FEED_LINES).parquet(f"{root}/out")
@@ -64,10 +69,10 @@ INGEST_FEED_LINES_SQL = "SELECT fetch_id, received_at, value FROM feed_lines"
 READ_LINE_STREAM_SQL = "SELECT value FROM feed_lines"
 
 
-def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_word_counts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """``(word, views)``: running word counts; each batch's changed words are
     logged, and the table is the latest value per word."""
-    root = scratch_path(spark, "stream_word_counts")
+    root = work or scratch_path(spark, "stream_word_counts")
     counts = q.stream_word_counts(read_line_stream(spark, table_glob(data_dir, "feed_lines")))
     log = q.KeyedUpdateLog(f"{root}/table", ["word"])
     _run(spark, lambda: q.start_keyed_table(counts, log, f"{root}/checkpoint"))
@@ -78,9 +83,9 @@ STREAM_WORD_COUNTS_SQL = """SELECT word, count(*) AS views
 FROM (SELECT unnest(string_split(value, ' ')) AS word FROM feed_lines) GROUP BY word"""
 
 
-def snapshot_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_word_counts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """``(word, views)``: the last complete snapshot of the running counts."""
-    root = scratch_path(spark, "snapshot_word_counts")
+    root = work or scratch_path(spark, "snapshot_word_counts")
     counts = q.stream_word_counts(read_line_stream(spark, table_glob(data_dir, "feed_lines")))
     _run(spark, lambda: q.start_snapshot(counts, f"{root}/snapshots", f"{root}/checkpoint"))
     return read_published(spark, f"{root}/snapshots", "snapshot", q.WORD_VIEWS_SCHEMA)
@@ -89,9 +94,9 @@ def snapshot_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 SNAPSHOT_WORD_COUNTS_SQL = STREAM_WORD_COUNTS_SQL
 
 
-def stream_genre_counts_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_genre_counts_exact(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """``(word, count)`` per accepted spelling over the line stream."""
-    root = scratch_path(spark, "stream_genre_counts_exact")
+    root = work or scratch_path(spark, "stream_genre_counts_exact")
     lines = read_line_stream(spark, table_glob(data_dir, "feed_lines"))
     counts = q.stream_genre_counts_exact(lines, tables.genre_terms(spark, data_dir))
     log = q.KeyedUpdateLog(f"{root}/table", ["word"])
@@ -115,9 +120,9 @@ SELECT coalesce(s.genre, t.genre) AS genre,
 FROM popular_genres s FULL OUTER JOIN t ON lower(s.genre) = lower(t.genre)"""
 
 
-def stream_genre_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_genre_upsert(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """The counts store after the streaming write path ran over the line stream."""
-    root = scratch_path(spark, "stream_genre_upsert")
+    root = work or scratch_path(spark, "stream_genre_upsert")
     store = open_store(spark, f"{root}/store", tables.popular_genres(spark, data_dir))
     lines = read_line_stream(spark, table_glob(data_dir, "feed_lines"))
     vocab = tables.genre_terms(spark, data_dir)
@@ -125,9 +130,9 @@ def stream_genre_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
-def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fanout(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """``(sink, key, count)``: the snapshot and the store fed by one query."""
-    root = scratch_path(spark, "stream_fanout")
+    root = work or scratch_path(spark, "stream_fanout")
     store = open_store(spark, f"{root}/store", tables.popular_genres(spark, data_dir))
     lines = read_line_stream(spark, table_glob(data_dir, "feed_lines"))
     _run(
@@ -150,9 +155,9 @@ UNION ALL
 SELECT 'store', genre, count FROM ({STREAM_GENRE_UPSERT_SQL})"""
 
 
-def stream_hourly_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_genre_counts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """``(window_start, genre, count)`` over the post stream, kept as a keyed table."""
-    root = scratch_path(spark, "stream_hourly_genre_counts")
+    root = work or scratch_path(spark, "stream_hourly_genre_counts")
     posts = read_post_stream(spark, table_glob(data_dir, "posts"))
     counts = q.stream_hourly_genre_counts(posts, tables.genre_terms(spark, data_dir))
     log = q.KeyedUpdateLog(f"{root}/table", ["window_start", "genre"])
@@ -171,9 +176,9 @@ STREAM_HOURLY_GENRE_COUNTS_SQL = f"""{_QUALIFYING_WORDS}
 SELECT date_trunc('hour', created_at) AS window_start, genre, count(*) AS count FROM a GROUP BY 1, 2"""
 
 
-def stream_posts_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_posts_per_genre(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """``(genre, posts)``: distinct qualifying posts per genre over the post stream."""
-    root = scratch_path(spark, "stream_posts_per_genre")
+    root = work or scratch_path(spark, "stream_posts_per_genre")
     posts = read_post_stream(spark, table_glob(data_dir, "posts"))
     counts = q.stream_posts_per_genre(posts, tables.genre_terms(spark, data_dir))
     log = q.KeyedUpdateLog(f"{root}/table", ["genre"])
@@ -185,22 +190,22 @@ STREAM_POSTS_PER_GENRE_SQL = f"""{_QUALIFYING_WORDS}
 SELECT genre, count(DISTINCT post_id) AS posts FROM a GROUP BY genre"""
 
 
-def stream_dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_posts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """``(post_id, fetch_id, fetched_at, text)``: each post once, appended to a folder."""
-    root = scratch_path(spark, "stream_dedupe_posts")
+    root = work or scratch_path(spark, "stream_dedupe_posts")
     posts = read_post_stream(spark, table_glob(data_dir, "posts"))
     first = q.dedupe_posts(posts).select("post_id", "fetch_id", "fetched_at", "text")
     _run(spark, lambda: q.start_append_to_folder(first, f"{root}/out", f"{root}/checkpoint"))
     return _folder(spark, f"{root}/out").select("post_id", "fetch_id", "fetched_at", "text")
 
 
-def stream_describe_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_describe_requests(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """``(request_id, genre, description)`` for every request in the stream.
 
     The catalog is validated once per run and checkpointed, so micro-batches
     join against the same snapshot instead of re-reading the source table.
     """
-    root = scratch_path(spark, "stream_describe_requests")
+    root = work or scratch_path(spark, "stream_describe_requests")
     catalog = valid_catalog(tables.genres(spark, data_dir)).checkpoint()
     requests = read_request_stream(spark, table_glob(data_dir, "genre_requests"))
     answers = q.stream_describe_requests(requests, catalog)
@@ -213,6 +218,50 @@ SELECT r.request_id, r.genre, coalesce(nullif(v.description, ''), 'No data found
 FROM genre_requests r LEFT JOIN valid_catalog v ON lower(v.genre) = lower(r.genre)"""
 
 
+def stream_count_updates(
+    spark: SparkSession, data_dir: str, work: str | None = None, landed: str | None = None
+) -> DataFrame:
+    """``(batch_id, word, views)``: the words each landed file changed, with their new totals."""
+    root = work or scratch_path(spark, "stream_count_updates")
+    lines = read_line_stream(spark, landed or table_glob(data_dir, "feed_lines"), max_files_per_trigger=1)
+    counts = q.stream_word_counts(lines)
+    _run(spark, lambda: q.start_count_updates(counts, q.UpdatesSink(f"{root}/updates"), f"{root}/checkpoint"))
+    return _folder(spark, f"{root}/updates").select(
+        F.col("batch_id").cast("bigint").alias("batch_id"), "word", "views"
+    )
+
+
+def stream_post_genre_upsert(
+    spark: SparkSession, data_dir: str, work: str | None = None, landed: str | None = None
+) -> DataFrame:
+    """The counts store after the search-to-store stream read the posts, one file at a time.
+
+    A post counts once, as first delivered.  Which of two deliveries in one
+    file comes first is not defined.
+    """
+    root = work or scratch_path(spark, "stream_post_genre_upsert")
+    store = open_store(spark, f"{root}/store", tables.popular_genres(spark, data_dir))
+    posts = read_post_stream(spark, landed or table_glob(data_dir, "posts"), max_files_per_trigger=1)
+    counts = q.stream_post_genre_counts(posts, tables.genre_terms(spark, data_dir))
+    checkpoint = f"{root}/checkpoint"
+    _run(spark, lambda: q.start_count_updates(counts, q.StoreUpsertSink(store, checkpoint), checkpoint))
+    return store.read()
+
+
+def stream_windowed_genre_counts(
+    spark: SparkSession, data_dir: str, work: str | None = None, landed: str | None = None
+) -> DataFrame:
+    """``(window_start, window_end, genre, count)``: closed hours by creation time.
+
+    Eight files make a micro-batch; a watermark drops rows that come too late.
+    """
+    root = work or scratch_path(spark, "stream_windowed_genre_counts")
+    posts = read_post_stream(spark, landed or table_glob(data_dir, "posts"), max_files_per_trigger=8)
+    counts = q.stream_windowed_genre_counts(posts, tables.genre_terms(spark, data_dir))
+    _run(spark, lambda: q.start_append_to_folder(counts, f"{root}/out", f"{root}/checkpoint"))
+    return _folder(spark, f"{root}/out").select("window_start", "window_end", "genre", "count")
+
+
 def read_post_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed post row, read with the declared schema, nothing inferred."""
     return tables.posts(spark, data_dir)
