@@ -8,6 +8,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from genrepulse.llm.chat import conversation_digests, escape, format_replies, parse_turns, unescape
@@ -76,6 +77,20 @@ def test_listed_rules_win_over_mined_ones(spark):
     assert filter_urls(spark.createDataFrame([], "url string")).count() == 0
 
 
+@pytest.mark.parametrize("page", ["{}", "p{}"])  # numbers are no words: one word set, or one for each page
+def test_a_hot_host_leaves_the_verdicts_of_others_alone(spark, page):
+    others = {
+        "http://free-bets.org/1": "block",
+        "http://cheap-pills.org/1": "block",
+        "http://www.news.com/1": "allow",
+        "http://www.weather.com/1": "allow",
+    }
+    urls = [*others, *["http://www.casino-win.com/" + page.format(k) for k in range(300)]]
+    found = filter_urls(spark.createDataFrame([(u,) for u in urls], "url string"), listed={})
+    verdicts = {r.url: r.verdict for r in found.collect()}
+    assert verdicts == others | {u: "block" for u in urls[len(others) :]}
+
+
 def test_best_branch_of_a_reply_tree(spark):
     # Invented chat turns.
     rows = [
