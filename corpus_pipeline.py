@@ -43,7 +43,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that sources reach their share of words."""
     mixed = mix_sources(docs, "source", word_count(F.col("text")), key=["doc_id"])
-    return mixed_copies(mixed, "text").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return mixed_copies(mixed, "text", whole=True).select(docs.columns)
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -141,22 +141,24 @@ def first_words(text: Column, words: Column) -> Column:
     return F.array_join(F.slice(pieces, F.lit(1), words.cast("int")), "")
 
 
-def mixed_copies(mixed: DataFrame, text: str) -> DataFrame:
+def mixed_copies(mixed: DataFrame, text: str, whole: bool = False) -> DataFrame:
     """One row for each time that :func:`mix_sources` takes a row.
 
     The copy inside which a source's budget ends keeps the words up to there.
-    Columns are those of ``mixed``; ``taken`` becomes the words of the copy.
+    With ``whole`` no text is cut: that copy is kept or left out, whichever
+    comes nearer the budget.  Columns are those of ``mixed``; ``taken`` becomes
+    the words that the budget has for the copy.
     """
     size, taken = F.col("size"), F.col("taken")
     copies = mixed.where(taken > 0).select(
         as_record(mixed), size, taken, F.explode(F.sequence(F.lit(1), F.ceil(taken / size))).alias("copy")
     )
     words = F.least(size, taken - (F.col("copy") - 1) * size)
-    whole = F.col("record").getField(text)
+    full = F.col("record").getField(text)
     return unpack(
-        copies,
+        copies.where(2 * words >= size) if whole else copies,
         mixed.columns,
-        {text: F.when(words < size, first_words(whole, words)).otherwise(whole), "taken": words},
+        {text: full if whole else F.when(words < size, first_words(full, words)).otherwise(full), "taken": words},
     ).select(*[named(c) for c in mixed.columns])
 
 

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from corpus_pipeline import mix_to_weights
 from genrepulse.llm.decontaminate import exact_matches, find_passages, matched_words
 from genrepulse.llm.mixing import first_words, mix_sources, mixed_copies, word_count
 from genrepulse.llm.neardup import drop_near_duplicates, near_duplicates, outline
@@ -67,6 +68,17 @@ def test_mix_meets_each_target_exactly(documents):
     assert mix_sources(documents([]), "source", F.lit(1), ["doc_id"]).count() == 0
 
 
+def test_mix_of_whole_texts_comes_nearest_the_targets(spark, documents):
+    docs = documents(odd_rows(random.Random(2)))
+    mixed = mix_sources(docs, "source", word_count(F.col("text")), ["doc_id"]).cache()
+    copies = mix_to_weights(spark, docs, "")
+    assert {r.text for r in copies.collect()} <= {r.text for r in docs.collect()}
+    got = {r.source: r.n for r in copies.groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("n")).collect()}
+    rows = mixed.where("size > 0").collect()
+    off = {r.source: min(r.taken % r.size, -r.taken % r.size) for r in rows if r.taken % r.size}
+    assert off and {r.source: abs(got[r.source] - int(r.target + 1e-9)) for r in rows if r.source in off} == off
+
+
 def test_first_words_keep_white_space(spark):
     row = spark.createDataFrame([(" a\t b\n\nc d ",)], "t string")
     assert row.select(first_words(F.col("t"), F.lit(3))).first()[0] == " a\t b\n\nc"
