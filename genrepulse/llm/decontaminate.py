@@ -2,11 +2,11 @@
 
 The index holds postings (term, document, positions) of corpus terms.  A
 passage is looked up from its rarest terms: how often each benchmark term
-occurs in the corpus is counted first, every window of an item picks its two
-rarest words, and only those terms get postings.  A posting at position p of a
-word at position q of an item puts the item's start at p - q; where both rare
-words of a window put it at the same place, the passage is compared there word
-by word.
+occurs in the corpus is counted first, every window of an item picks its
+rarest words, and only those terms get postings.  It picks so many that two of
+them are left after any change that a match allows.  A posting at position p of
+a word at position q of an item puts the item's start at p - q; where two rare
+words put it at the same place, the passage is compared there word by word.
 
 The corpus is never broadcast or gathered.  The benchmark is broadcast in parts
 of about ``PART_CHARS`` characters, and each part has its own index.
@@ -67,11 +67,12 @@ class _Part:
             for t in texts
         ]
 
-    def rare_words(self, counts: np.ndarray) -> list[tuple[int, int, int, int]]:
+    def rare_words(self, counts: np.ndarray, near: int) -> list[tuple[int, int, int, int]]:
         """(term, item, position, words needed) of the rarest words of all windows.
 
         Words that the corpus doesn't have come last: a proximity match can do
-        without them.
+        without them.  However a match of ``near`` words in place differs from
+        its window, the words needed are among those that stand there.
         """
         counts = np.where(counts == 0, np.iinfo(np.int64).max, counts)
         found = []
@@ -80,8 +81,11 @@ class _Part:
             if not width:
                 continue
             windows = np.lib.stride_tricks.sliding_window_view(counts[item], width)
-            rarest = np.argsort(windows, axis=1, kind="stable")[:, :2] + np.arange(len(windows))[:, None]
-            found += [(int(item[at]), number, int(at), min(2, width)) for at in np.unique(rarest)]
+            in_place = min(near, width)
+            needed = min(2, in_place)
+            picked = width - in_place + needed
+            rarest = np.argsort(windows, axis=1, kind="stable")[:, :picked] + np.arange(len(windows))[:, None]
+            found += [(int(item[at]), number, int(at), needed) for at in np.unique(rarest)]
         return found
 
     def compare(self, document: np.ndarray, number: int, start: int, near: int) -> list[tuple]:
@@ -100,7 +104,7 @@ class _Part:
 
 
 def _store_postings(
-    docs: DataFrame, part: _Part, shared: Broadcast, scratch: ScratchTables
+    docs: DataFrame, part: _Part, shared: Broadcast, scratch: ScratchTables, near: int
 ) -> tuple[DataFrame, list[tuple[int, int, int, int]]]:
     """Postings (term, doc, positions) of the rare words, and those words."""
 
@@ -119,7 +123,7 @@ def _store_postings(
     counts = np.zeros(len(part.vocabulary) + 1, np.int64)
     for row in counted.toLocalIterator():  # at most one row for each term of the part
         counts[row.term] = row.n
-    rare = part.rare_words(counts)
+    rare = part.rare_words(counts, near)
     indexed = {term for term, *_ in rare}
 
     def list_postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -174,9 +178,9 @@ def find_passages(
     An exact match is a stretch of at least ``window`` words that document and
     item have in common; an item of fewer words matches as a whole.  A match
     with ``exact`` false is a proximity match: in each window of the stretch at
-    least ``near`` words, among them the two rarest of some window, stand at
-    their distance from each other while others differ.  ``start`` and ``end`` count words of the document,
-    ``item_start`` those of the item.  Texts that are null or have no words
+    least ``near`` words stand at their distance from each other while others
+    differ.  ``start`` and ``end`` count words of the document, ``item_start``
+    those of the item.  Texts that are null or have no words
     match nothing, as document and as item.  Repeated documents get equal
     matches; repeated items are each reported.
     """
@@ -191,7 +195,7 @@ def find_passages(
         rows = own.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == number).orderBy("id", "text").collect()
         part = _Part([r.id for r in rows], [r.text for r in rows], window)
         shared = docs.sparkSession.sparkContext.broadcast(part)
-        postings, rare = _store_postings(keyed, part, shared, scratch)
+        postings, rare = _store_postings(keyed, part, shared, scratch, near)
         lookups = docs.sparkSession.createDataFrame(rare, "term int, item int, position int, needed int")
         places = scratch.write(
             postings.join(lookups, "term")

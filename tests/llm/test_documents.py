@@ -191,6 +191,14 @@ def test_proximity_match_allows_replaced_words(spark, documents):
     assert (match.item, match.start, match.end, match.exact) == ("5", 1, 11, False)
 
 
+def test_proximity_match_without_the_rarest_words(spark, documents):
+    item = "one two three four five six seven eight nine ten"
+    changed = item.replace("four", "4").replace("seven", "7")
+    rows = [(1, changed, "a"), (2, "four seven", "a"), (3, changed.replace("one", "1"), "a")]
+    found = find_passages(documents(rows), spark.createDataFrame([(5, item)], "item_id long, text string"))
+    assert {r.doc_id: [(m.start, m.end, m.exact) for m in r.matches] for r in found.collect()} == {1: [(0, 10, False)], 2: [], 3: []}
+
+
 def test_quality_model_on_held_out_documents(spark, documents):
     rng = random.Random(5)
     rows, labels = [], []
