@@ -37,6 +37,9 @@ VALUES = CHUNKS * CHUNK_VALUES
 #: Four values are packed into a long.
 LONGS = VALUES // 4
 
+#: Buckets and :data:`MOST_DIFFERENT` find all pairs from this similarity on.
+LEAST_PERCENT = 80
+
 #: Sets per bucket that all others are compared with first.
 HUBS = 3
 
@@ -174,12 +177,15 @@ def near_duplicates(
     """``id``, ``n_shingles``, ``component_id``, ``kept`` and ``text_hash`` of every row.
 
     Two documents are linked if the intersection of their shingle sets holds
-    at least ``percent`` hundredths of their union.  ``component_id`` is the
+    at least ``percent`` hundredths of their union; less than
+    :data:`LEAST_PERCENT` is refused.  ``component_id`` is the
     smallest id that links lead to, the row's own included, and ``kept`` marks
     the document of that id.  Documents without words are linked with nothing.
     Rows without an id take part; they are dropped if a linked row has an id,
     and kept if none has.  Rows that repeat an id are judged by their own text.
     """
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"percent must be at least {LEAST_PERCENT}: pairs less similar than that may never meet")
     scratch = ScratchTables(docs.sparkSession, "near-duplicates")
     prints = scratch.write(
         docs.select(

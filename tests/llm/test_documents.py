@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import mix_to_weights
@@ -154,6 +155,11 @@ def test_near_duplicates_of_odd_tables(documents):
     assert sorted(r.text for r in no_ids.collect()) == ["a b c", "other"]
 
 
+def test_near_duplicates_refuse_a_similarity_they_would_miss(documents):
+    with pytest.raises(ValueError, match="percent"):
+        near_duplicates(documents([(1, "a b c", "x")]), percent=79)
+
+
 def test_passages_equal_brute_force(spark, documents):
     rng = random.Random(4)
     items = [(k, " ".join(words(rng, n, 30))) for k, n in enumerate([40, 25, 10, 3, 1])] + [(9, None), (10, "--"), (1, "w1 w1")]
