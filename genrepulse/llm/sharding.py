@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genrepulse.llm.common import as_record, corpus_table, named, unpack
+from genrepulse.session import scratch_path
 
 #: Text held by one bucket.  A task permutes one bucket in memory; raise it
 #: with the executors' memory to keep the number of tasks low.
@@ -100,11 +101,13 @@ def text_bytes(text: Column) -> Column:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shard and slot of every document in 40 shards of equal row counts."""
+    """Write all documents to 40 shards of equal row counts and list what these hold."""
     documents = corpus_table(spark, data_dir, "documents")
     size = text_bytes(F.col("text")) + 16
     placed = shuffle_into_shards(documents, 40, size, key=["doc_id"])
-    return placed.select(
+    path = scratch_path(spark, "document-shards")
+    write_shards(placed, path)
+    return spark.read.schema(placed.schema).parquet(path).select(
         "doc_id",
         size.alias("size"),
         F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"),

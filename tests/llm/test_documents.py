@@ -14,7 +14,7 @@ from genrepulse.llm.decontaminate import exact_matches, find_passages, matched_w
 from genrepulse.llm.mixing import first_words, mix_sources, mixed_copies, word_count
 from genrepulse.llm.neardup import drop_near_duplicates, near_duplicates, outline
 from genrepulse.llm.quality import FEATURES, fit, is_held_out, score_quality, text_features, train_quality_model
-from genrepulse.llm.sharding import shuffle_into_shards, text_bytes, write_shards
+from genrepulse.llm.sharding import document_shards, shuffle_into_shards, text_bytes, write_shards
 
 
 def words(rng, n, vocabulary=400):
@@ -48,6 +48,17 @@ def test_shards_of_few_and_no_rows(documents):
     assert shuffle_into_shards(documents([]), 5, F.lit(1)).count() == 0
 
 
+def test_document_shards_are_read_back_from_their_files(spark, documents, scratch):
+    docs = documents(odd_rows(random.Random(1)))
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    listed = document_shards(spark, scratch)
+    files = listed.select("shard", F.input_file_name().alias("file"), "doc_id").collect()
+    assert all(f"/shard={r['shard']}/" in r.file for r in files)
+    assert Counter(r.doc_id for r in files) == Counter(r.doc_id for r in docs.collect())
+    documents([]).write.parquet(f"{scratch}/none/documents.parquet")
+    assert document_shards(spark, f"{scratch}/none").count() == 0
+
+
 def test_mix_meets_each_target_exactly(documents):
     docs = documents(odd_rows(random.Random(2)))
     mixed = mix_sources(docs, "source", word_count(F.col("text")), ["doc_id"]).cache()
