@@ -5,10 +5,14 @@ each pass counts them in bins, sums the counts over all blocks and finds the
 bin that holds a query's k-th best score.  The next pass counts that bin alone
 in finer bins, until a bin is a single score.  A last pass then takes what
 reaches the k-th score, ties going to the smaller id.
+
+Vectors too long for exact products of doubles are scored apart, in Python's
+integers, and ranked together with what the histograms found.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +29,9 @@ BINS = 256
 #: Scores of vectors up to this length are whole numbers that doubles hold.
 LONGEST = 2.0**25
 
+#: More than any score of finite doubles, and the bytes that hold twice as much.
+_HIGHEST, _KEY_BYTES = 1 << 2200, 276
+
 _BLOCK = "ids binary, matrix binary, width int, longest double"
 
 
@@ -74,26 +81,49 @@ def _kth_best(scores: np.ndarray, k: int) -> np.ndarray:
     return np.partition(scores, -k, axis=1)[:, [-k]]
 
 
+def _sort_key(score: int) -> bytes:
+    """Bytes in the order of the scores, of any size."""
+    return (int(score) + _HIGHEST).to_bytes(_KEY_BYTES, "big")
+
+
+def _add_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield batch.assign(key=[_sort_key(score) for score in batch["score"]])
+
+
+def _score_exactly(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Scores of rows (query_id, query, id, vector), null beyond a long, with their keys."""
+    for batch in batches:
+        scores = [
+            sum(math.floor(x) * math.floor(y) for x, y in zip(query, vector))
+            for query, vector in zip(batch["query"], batch["vector"])
+        ]
+        longs = pd.Series([s if -(2**63) <= s < 2**63 else None for s in scores], batch.index, dtype=object)
+        yield batch[["query_id", "id"]].assign(score=longs, key=[_sort_key(s) for s in scores])
+
+
 def top_k(vectors: DataFrame, queries: Column, k: int, id: str = "vec_id", vector: str = "vector") -> DataFrame:
     """``query_id``, ``rank`` (from 1), the vector's ``id`` and ``score``.
 
     Every row of ``vectors`` for which ``queries`` holds is searched for among
-    all rows of another id.  Components are rounded down to whole numbers.  Rows with a null
-    id, a null vector or component, one that is not finite, or a length over
-    :data:`LONGEST` take no part.  Shorter vectors count as padded with zeros.
+    all rows of another id.  Components are rounded down to whole numbers.  Rows
+    with a null id, a null vector or component, or one that is not finite take
+    no part.  Shorter vectors count as padded with zeros.  A score that a long
+    can't hold is null; its rank is right all the same.
     Rows that repeat an id are found one by one; as queries, the largest of
     their vectors counts.  With fewer than ``k`` other rows, all are returned.
     """
     scratch = ScratchTables(vectors.sparkSession, "top-k")
     length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    usable = vectors.select(
+    finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))  # NaN is above infinity
+    every = vectors.select(
         named(id).cast("long").alias("id"), named(vector).cast("array<double>").alias("vector"), queries.alias("searched")
-    ).where(
-        F.col("id").isNotNull()
-        & F.col("vector").isNotNull()
-        & (length <= LONGEST**2)  # false for infinite sums, null for null components
-        & ~F.exists("vector", F.isnan)
-    )
+    ).where(F.col("id").isNotNull() & F.col("vector").isNotNull() & finite)
+    beyond = length > LONGEST**2
+    usable = every.where(~beyond)
+    far = scratch.write(every.where(beyond))
+    any_far = not far.isEmpty()
+    searched = every.where("searched").groupBy("id").agg(F.max("vector").alias("vector"))
     blocks = scratch.write(usable.select("id", "vector").mapInPandas(_pack(), _BLOCK))
     longest = blocks.agg(F.max("longest")).first()[0] or 0.0
     reach = int(np.ceil(longest**2)) + 1  # no score lies beyond it, on either side
@@ -101,7 +131,7 @@ def top_k(vectors: DataFrame, queries: Column, k: int, id: str = "vec_id", vecto
     while width * BINS < 2 * reach + 1:
         width *= BINS
     wanted = scratch.write(
-        usable.where("searched").groupBy("id").agg(F.max("vector").alias("vector")).select(
+        searched.where(~beyond).select(
             "*", F.lit(-reach).cast("long").alias("low"), F.lit(0).cast("long").alias("above")
         )
     )
@@ -170,7 +200,16 @@ def top_k(vectors: DataFrame, queries: Column, k: int, id: str = "vec_id", vecto
                 )
 
     best = pairs(wanted).mapInPandas(take_best, "query_id long, id long, score long")
-    rank = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY score DESC, id)")
+    order = "score"
+    if any_far:
+        as_query = searched.select(F.col("id").alias("query_id"), F.col("vector").alias("query"), beyond.alias("far"))
+        with_far = as_query.where("far").crossJoin(every.select("id", "vector")).union(
+            as_query.where("NOT far").crossJoin(far.select("id", "vector"))
+        )
+        keyed = "query_id long, id long, score long, key binary"
+        exact = with_far.where("query_id != id").select("query_id", "query", "id", "vector").mapInPandas(_score_exactly, keyed)
+        best, order = best.mapInPandas(_add_keys, keyed).union(exact), "key"
+    rank = F.expr(f"row_number() OVER (PARTITION BY query_id ORDER BY {order} DESC, id)")
     return best.select("query_id", rank.alias("rank"), F.col("id").alias(id), "score").where(F.col("rank") <= k)
 
 

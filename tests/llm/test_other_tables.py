@@ -32,6 +32,17 @@ def test_top_k_equals_sorting_all_scores(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_top_k_of_very_long_vectors(spark):
+    rng = random.Random(2)
+    rows = [(i, [float(rng.randrange(-9, 10)) * rng.choice([1, 1, 2**26 + 1, 1e200]) for _ in range(3)]) for i in range(40)]
+    found = top_k(spark.createDataFrame(rows, "vec_id long, vector array<double>"), F.col("vec_id") % 4 == 0, 6)
+    expected = set()
+    for query, q in rows[::4]:
+        scores = sorted((-sum(int(x) * int(y) for x, y in zip(q, v)), id) for id, v in rows if id != query)[:6]
+        expected |= {(query, rank, id, -s if abs(s) < 2**63 else None) for rank, (s, id) in enumerate(scores, 1)}
+    assert {tuple(r) for r in found.collect()} == expected
+
+
 def test_top_k_returns_all_of_few_and_nothing_of_none(spark):
     few = spark.createDataFrame([(0, [1.0]), (1, [2.0]), (2, [-1.0])], "vec_id long, vector array<double>")
     assert [tuple(r) for r in top_k(few, F.col("vec_id") == 0, 5).orderBy("rank").collect()] == [(0, 1, 1, 2), (0, 2, 2, -1)]
