@@ -17,8 +17,9 @@ one block, and the values of a pair of sources add up over the blocks.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -32,9 +33,9 @@ LEAST_DOCUMENTS = 10
 #: Frequencies are counted in parts of this number.
 SCALE = 1_000_000_000
 #: Counts (terms times sources) in a block, which one task holds.
-BLOCK_COUNTS = 1 << 20
-#: Different terms that a task counts before it passes them on.
-COUNTED_AT_ONCE = 1 << 19
+BLOCK_COUNTS = 1 << 18
+#: The common terms are broadcast if they take no more; else they are joined by a shuffle.
+BROADCAST_BYTES = 32 << 20
 
 _LOW = (1 << 32) - 1
 
@@ -47,42 +48,38 @@ def terms(text: str | None) -> list[bytes]:
     return text.encode().translate(_TERM_BYTES).split() if text else []
 
 
-def count_terms(docs: DataFrame, lang: str = "lang", source: str = "source", text: str = "text") -> DataFrame:
-    """``(lang, source, term, n, docs)``: occurrences and documents of each term.
+def _count_batch(batch: pd.DataFrame) -> pd.DataFrame:
+    """Occurrences and documents of every term of a batch, by language and source."""
+    numbers: dict[bytes, int] = defaultdict(count().__next__)
+    found = []
+    for text in batch["text"]:
+        words = terms(text)
+        found.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
+    group, groups = pd.factorize(pd.MultiIndex.from_frame(batch[["lang", "source"]]))
+    document = np.repeat(np.arange(len(found)), list(map(len, found)))
+    term = np.concatenate(found)
+
+    pairs, n = np.unique(document << 32 | term, return_counts=True)
+    keys, at = np.unique(group[pairs >> 32] << 32 | pairs & _LOW, return_inverse=True)
+    vocabulary = np.array([word.decode() for word in numbers] + [""], object)
+    return pd.DataFrame(
+        {
+            "lang": groups.get_level_values(0)[keys >> 32],
+            "source": groups.get_level_values(1)[keys >> 32],
+            "term": vocabulary[keys & _LOW],
+            "n": np.bincount(at, n, len(keys)).astype(np.int64),
+            "docs": np.bincount(at, minlength=len(keys)),
+        }
+    )
 
-    A null language or source counts as the empty string.
-    """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        occurrences, holders = defaultdict(Counter), defaultdict(Counter)
-
-        def counted() -> pd.DataFrame:
-            rows = [
-                (*group, term.decode(), n, holders[group][term]) for group, found in occurrences.items() for term, n in found.items()
-            ]
-            occurrences.clear()
-            holders.clear()
-            return pd.DataFrame(rows, columns=["lang", "source", "term", "n", "docs"])
-
-        for batch in batches:
-            for *group, value in zip(batch["lang"], batch["source"], batch["text"]):
-                found = terms(value)
-                occurrences[tuple(group)].update(found)
-                holders[tuple(group)].update(set(found))
-            if sum(map(len, occurrences.values())) > COUNTED_AT_ONCE:
-                yield counted()
-        yield counted()
-
-    return (
-        docs.select(
-            F.coalesce(named(lang), F.lit("")).alias("lang"),
-            F.coalesce(named(source), F.lit("")).alias("source"),
-            named(text).alias("text"),
-        )
-        .mapInPandas(count, "lang string, source string, term string, n long, docs long")
-        .groupBy("lang", "source", "term")
-        .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    )
+def count_terms(docs: DataFrame) -> DataFrame:
+    """``(lang, source, term, n, docs)`` of each part of ``docs`` (``lang``, ``source``, ``text``)."""
+
+    def count_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from (_count_batch(batch) for batch in batches if len(batch))
+
+    return docs.mapInPandas(count_parts, "lang string, source string, term string, n long, docs long")
 
 
 class CountTrees:
@@ -167,21 +164,30 @@ def source_divergence(
     every value is 0.  Repeated rows count each time.  The list of sources per
     language has to be small enough for a report on all pairs of them.
     """
-    spark = docs.sparkSession
-    scratch = ScratchTables(spark, "divergence")
-    counted = scratch.write(count_terms(docs, lang, source, text))
-    in_lang = counted.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n"))
+    own = docs.select(
+        F.coalesce(named(lang), F.lit("")).alias("lang"),
+        F.coalesce(named(source), F.lit("")).alias("source"),
+        named(text).alias("text"),
+    )
+    scratch = ScratchTables(docs.sparkSession, "divergence")
+    counted = scratch.write(count_terms(own))
+    # Most terms are rare and go here, before counts of single sources are joined.
+    common = scratch.write(
+        counted.groupBy("lang", "term")
+        .agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n"))
+        .where(F.col("docs") >= least_documents)
+        .drop("docs")
+    )
+    held = common.agg(F.sum(F.octet_length("term") + 64)).first()[0] or 0
     kept = scratch.write(
-        counted.drop("docs").join(in_lang.where(F.col("docs") >= least_documents).drop("docs"), ["lang", "term"])
+        counted.join(F.broadcast(common) if held <= BROADCAST_BYTES else common, ["lang", "term"])
+        .groupBy("lang", "source", "term", "lang_n")
+        .agg(F.sum("n").alias("n"))
     )
     scratch.drop(counted)
 
-    groups = docs.select(
-        F.coalesce(named(lang), F.lit("")).alias("lang"), F.coalesce(named(source), F.lit("")).alias("source")
-    ).distinct()
-    of_lang = kept.groupBy("lang", "term").agg(F.first("lang_n").alias("lang_n")).groupBy("lang").agg(
-        F.count(F.lit(1)).alias("terms"), F.sum("lang_n").alias("lang_size")
-    )
+    groups = own.select("lang", "source").distinct()
+    of_lang = common.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("lang_n").alias("lang_size"))
     of_source = kept.groupBy("lang", "source").agg(F.sum("n").alias("n"))
     sizes = scratch.write(
         groups.join(of_source, ["lang", "source"], "left").join(of_lang, "lang", "left").na.fill(0)
@@ -200,16 +206,21 @@ def source_divergence(
         .groupBy("lang", "source", "item")
         .agg(F.sum("value").alias("value"))
     )
-    pairs = values.select(
-        "lang", F.explode(F.array(F.struct("source", "item"), F.struct(F.col("item").alias("source"), F.col("source").alias("item")))).alias("pair"), "value"
-    ).select("lang", "pair.source", F.lit("pair").alias("part"), "pair.item", "value")
+    both_ways = F.expr("inline(array(struct(source, item), struct(item AS source, source AS item)))")
+    pairs = values.select("lang", both_ways, "value").select("lang", "source", F.lit("pair").alias("part"), "item", "value")
 
     p, q = F.col("p"), F.col("q")
     typical = (
         kept.join(sizes.withColumnRenamed("n", "size"), ["lang", "source"])
         .select("lang", "source", "term", _share("n", "size").alias("p"), _share("lang_n", "lang_size").alias("q"))
-        .where((p > q))
-        .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), F.expr("(p - q) * (p - q) DIV (p + q)").alias("value"))
+        .where(p > q)
+        .select(
+            "lang",
+            "source",
+            F.lit("term").alias("part"),
+            F.col("term").alias("item"),
+            F.expr("(p - q) * (p - q) DIV (p + q)").alias("value"),
+        )
     )
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     ranked = typical.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_terms)

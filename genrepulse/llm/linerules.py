@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genrepulse.llm.common import as_record, corpus_table, named, unpack
+from genrepulse.llm.common import ScratchTables, as_record, corpus_table, named, unpack
 
 #: A line is removed when more documents of its host hold it.
 MOST_DOCUMENTS = 20
@@ -48,24 +48,25 @@ def text_shape(docs: DataFrame, text: str = "text") -> DataFrame:
     value = F.coalesce(named(text), F.lit(""))
     split = docs.select(as_record(docs), value.alias("value"), _words(named(text)).alias("words"))
 
-    # Sorted by hash, equal windows are neighbours; each repeated one covers three words.
-    hashed = F.expr(
-        """sort_array(transform(slice(words, 1, greatest(size(words) - 2, 0)),
-        (word, i) -> struct(xxhash64(word, words[i + 1], words[i + 2]) AS hash, i AS at)))"""
-    )
-    repeated = F.expr(
-        """sort_array(transform(filter(windows, (w, i) ->
-        w.hash <=> get(windows, i - 1).hash OR w.hash <=> get(windows, i + 1).hash), w -> w.at))"""
+    # Most texts repeat no window.  In the others windows are sorted by hash, so that
+    # equal ones are neighbours, and each repeated one covers three words.
+    hashes = F.expr(
+        """transform(slice(words, 1, greatest(size(words) - 2, 0)),
+        (word, i) -> xxhash64(word, words[i + 1], words[i + 2]))"""
     )
     covered = F.expr(
-        """aggregate(repeated, struct(0 AS upto, 0L AS n), (seen, at) ->
-        struct(at + 3 AS upto, seen.n + at + 3 - greatest(at, seen.upto) AS n)).n"""
+        """CASE WHEN size(array_distinct(hashes)) = size(hashes) THEN 0L ELSE aggregate(
+            flatten(transform(
+                array(sort_array(transform(hashes, (hash, i) -> struct(hash, i AS at)))),
+                windows -> sort_array(transform(
+                    filter(windows, (w, i) -> w.hash <=> get(windows, i - 1).hash OR w.hash <=> get(windows, i + 1).hash),
+                    w -> w.at)))),
+            struct(0 AS upto, 0L AS n),
+            (seen, at) -> struct(at + 3 AS upto, seen.n + at + 3 - greatest(at, seen.upto) AS n)).n END"""
     )
     lines = F.filter(F.split("value", "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
     return unpack(
-        split.withColumn("windows", hashed)
-        .withColumn("repeated", repeated)
-        .withColumn("lines", lines),
+        split.withColumn("hashes", hashes).withColumn("lines", lines),
         docs.columns,
         {
             "n_words": F.size("words").cast("long"),
@@ -81,7 +82,8 @@ def text_shape(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def _numbered_lines(text: Column) -> Column:
     """(at, hash, words) of every line with a word, whatever its case, spacing and digits."""
-    plain = F.lower(F.regexp_replace(F.regexp_replace(text, r"[\x20\x09\x0B-\x0D]+", " "), "[0-9]", "0"))
+    spaced = F.regexp_replace(text, r"[\x20\x09\x0B-\x0D]{2,}|[\x09\x0B-\x0D]", " ")
+    plain = F.lower(F.regexp_replace(spaced, "[1-9]", "0"))
     lines = F.transform(F.split(plain, "\n"), lambda line, at: F.struct(at.alias("at"), F.btrim(line).alias("line")))
     return F.transform(
         F.filter(lines, lambda x: x["line"] != ""),
@@ -112,8 +114,10 @@ def remove_common_lines(
     """
     # 128 bits name a text of a host; equal rows share their result.
     key = F.struct(*[F.xxhash64(F.lit(seed), named(host), named(text)) for seed in (1, 2)])
-    lines = docs.where(named(text).isNotNull()).select(
-        named(host).alias("host"), key.alias("key"), F.inline(_numbered_lines(named(text)))
+    read = docs.select(named(host).alias("host"), key.alias("key"), _numbered_lines(named(text)).alias("lines"))
+    n_words = F.aggregate("lines", F.lit(0), lambda n, line: n + line["words"])
+    lines = ScratchTables(docs.sparkSession, "lines").write(
+        read.select("host", "key", n_words.alias("n_words"), F.inline("lines"))
     )
     common = (
         lines.select("host", "hash", "key")
@@ -127,7 +131,7 @@ def remove_common_lines(
     removed = (
         lines.join(common, here, "left_semi")
         .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("at", "words"))).alias("removed"))
+        .agg(F.sort_array(F.collect_set(F.struct("at", "words"))).alias("removed"), F.first("n_words").alias("n_words"))
     )
 
     # The kept lines lie between one removed line and the next.
@@ -137,8 +141,7 @@ def remove_common_lines(
         coalesce(get(removed, i).at, size(split(value, '\n'))) - coalesce(get(removed, i - 1).at, -1) - 1))), '\n')"""
     )
     lost = F.coalesce(F.aggregate("removed", F.lit(0), lambda n, line: n + line["words"]), F.lit(0)).cast("long")
-    n_words = F.size(_words(named(text))).cast("long")
-    joined = docs.select(as_record(docs), key.alias("key"), n_words.alias("n_words")).join(removed, "key", "left")
+    joined = docs.select(as_record(docs), key.alias("key")).join(removed, "key", "left")
     value = F.col("record").getField(text)
     return unpack(
         joined.withColumn("value", value),
@@ -146,7 +149,7 @@ def remove_common_lines(
         {
             "cleaned": F.when(F.col("removed").isNull(), F.col("value")).otherwise(cleaned),
             "removed_words": lost,
-            "depleted": F.col("n_words") - lost < least_left * F.col("n_words"),
+            "depleted": F.coalesce(F.col("n_words") - lost < least_left * F.col("n_words"), F.lit(False)),
         },
     )
 
