@@ -1,15 +1,17 @@
 """Find benchmark passages in a corpus with a positional inverted index.
 
-The index holds postings (term, document, positions) of corpus terms.  A
-passage is looked up from its rarest terms: how often each benchmark term
-occurs in the corpus is counted first, every window of an item picks its
-rarest words, and only those terms get postings.  It picks so many that two of
-them are left after any change that a match allows.  A posting at position p of
-a word at position q of an item puts the item's start at p - q; where two rare
-words put it at the same place, the passage is compared there word by word.
-
-The corpus is never broadcast or gathered.  The benchmark is broadcast in parts
-of about ``PART_CHARS`` characters, and each part has its own index.
+The index is partitioned by document: it holds, for every document, the benchmark
+terms that occur there and their positions.  A passage is looked up from its
+rarest terms: every window of an item picks the words that the whole corpus has
+least often, so many that two of them are left after any change that a match
+allows.  A posting at position p of a word at position q of an item puts the
+item's start at p - q; where two rare words put it at the same place, the
+passage is compared there word by word.
+
+A document's postings meet in the task that holds them, so only matches cross
+the network.  The corpus is never broadcast or gathered.  The benchmark is
+broadcast in parts of about ``PART_CHARS`` characters, and each part has its own
+index.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from genrepulse.llm.common import ScratchTables, as_record, corpus_table, named,
 
 #: Characters of benchmark text handled at a time; every task holds them.
 PART_CHARS = 16 << 20
+#: Possible places of items that a task holds at a time.
+PLACES_AT_ONCE = 4 << 20
 
 MATCHES = "array<struct<item: string, start: int, end: int, item_start: int, exact: boolean>>"
 
@@ -96,6 +100,8 @@ class _Part:
         if last - first < width:
             return []
         equal = document[start + first : start + last] == item[first:last]
+        if np.count_nonzero(equal) < min(near, width):
+            return []
         exact = [(a, b, True) for a, b in _runs(equal) if b - a >= width]
         in_place = np.convolve(equal, np.ones(width, np.int32), "valid")
         loose = [(a, b + width - 1, False) for a, b in _runs(in_place >= min(near, width))]
@@ -103,59 +109,104 @@ class _Part:
         return [(self.ids[number], start + first + a, start + first + b, first + a, kind) for a, b, kind in exact + loose]
 
 
-def _store_postings(
-    docs: DataFrame, part: _Part, shared: Broadcast, scratch: ScratchTables, near: int
-) -> tuple[DataFrame, list[tuple[int, int, int, int]]]:
-    """Postings (term, doc, positions) of the rare words, and those words."""
+def _store_index(docs: DataFrame, shared: Broadcast, scratch: ScratchTables) -> DataFrame:
+    """The postings of each document: its terms, how often each occurs, and where."""
 
-    def count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def list_postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary = shared.value.vocabulary
-        total = np.zeros(len(vocabulary) + 1, np.int64)
         for batch in batches:
-            for value in batch["text"]:
-                total += np.bincount(_term_ids(value, vocabulary), minlength=len(total))
-        used = np.flatnonzero(total[1:]) + 1
+            rows = []
+            for doc, value in zip(batch["doc"], batch["text"]):
+                ids = _term_ids(value, vocabulary)
+                at = np.flatnonzero(ids).astype(np.int32)
+                order = np.argsort(ids[at], kind="stable")
+                terms, times = np.unique(ids[at], return_counts=True)
+                if len(at):
+                    rows.append((doc, len(ids), terms, times.astype(np.int32), at[order]))
+            yield pd.DataFrame(rows, columns=["doc", "n_words", "terms", "times", "positions"])
+
+    return scratch.write(
+        docs.mapInPandas(
+            list_postings, "doc long, n_words int, terms array<int>, times array<int>, positions array<int>"
+        )
+    )
+
+
+def _count_terms(index: DataFrame, terms: int) -> np.ndarray:
+    """Occurrences of every term of a part in the corpus, by term number."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(terms + 1, np.int64)
+        for batch in batches:
+            for found, times in zip(batch["terms"], batch["times"]):
+                total[found] += times
+        used = np.flatnonzero(total)
         yield pd.DataFrame({"term": used, "n": total[used]})
 
-    counted = (
-        docs.select("text").mapInPandas(count_terms, "term int, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    )
-    counts = np.zeros(len(part.vocabulary) + 1, np.int64)
+    counted = index.select("terms", "times").mapInPandas(count, "term int, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    counts = np.zeros(terms + 1, np.int64)
     for row in counted.toLocalIterator():  # at most one row for each term of the part
         counts[row.term] = row.n
-    rare = part.rare_words(counts, near)
-    indexed = {term for term, *_ in rare}
+    return counts
 
-    def list_postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = {word: term for word, term in shared.value.vocabulary.items() if term in indexed}
-        for batch in batches:
-            rows = []
-            for doc, value in zip(batch["doc"], batch["text"]):
-                terms = _term_ids(value, vocabulary)
-                at = np.flatnonzero(terms).astype(np.int32)
-                order = np.argsort(terms[at], kind="stable")
-                found, starts = np.unique(terms[at][order], return_index=True)
-                rows += zip(found, repeat(doc), np.split(at[order], starts[1:]))
-            yield pd.DataFrame(rows, columns=["term", "doc", "positions"])
 
-    return scratch.write(docs.mapInPandas(list_postings, "term int, doc long, positions array<int>")), rare
+class _Lookups:
+    """The rare words of a part's items, by term."""
 
+    def __init__(self, rare: list[tuple[int, int, int, int]], terms: int) -> None:
+        table = np.array(sorted(rare), np.int64).reshape(-1, 4)
+        self.term, self.item, self.position, self.needed = table.T
+        #: Lookups of each term, and where the first of them stands.
+        self.times = np.bincount(self.term, minlength=terms + 1)
+        self.first = np.cumsum(self.times) - self.times
 
-def _compare_places(shared: Broadcast, near: int):
-    @F.pandas_udf(MATCHES)
-    def compare(texts: pd.Series, places: pd.Series) -> pd.Series:
-        part = shared.value
-        found = []
-        for value, starts in zip(texts, places):
-            matches = []
-            if starts is not None:
-                terms = _term_ids(value, part.vocabulary)
-                for place in starts:
-                    matches += part.compare(terms, place["item"], place["start"], near)
-            found.append(sorted(matches, key=lambda m: (m[1], m[2], m[0] or "")))
-        return pd.Series(found, dtype=object)
+    def _halves(self) -> tuple[_Lookups, _Lookups]:
+        """The lookups of the lower and those of the higher item numbers."""
+        rare = np.stack((self.term, self.item, self.position, self.needed), axis=1)
+        low = self.item < (self.item.min() + self.item.max() + 1) // 2
+        return tuple(_Lookups(rare[own].tolist(), len(self.times) - 1) for own in (low, ~low))
+
+    def places(self, terms: np.ndarray, positions: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(item, start) where as many rare words as needed put an item of the part.
+
+        ``terms`` has the term at each of the ``positions``.  Where places of all
+        items would be too many at a time, half of the items are taken after the other.
+        """
+        here = self.times[terms]
+        ends = np.cumsum(here)
+        if not len(ends) or not ends[-1]:
+            return
+        if ends[-1] > PLACES_AT_ONCE and self.item.min() < self.item.max():
+            for half in self._halves():
+                yield from half.places(terms, positions)
+            return
+        found = np.repeat(self.first[terms] - ends + here, here) + np.arange(ends[-1])
+        start = np.repeat(positions, here) - self.position[found]
+        keys, at, n = np.unique(self.item[found] << 32 | start + (1 << 31), return_index=True, return_counts=True)
+        passed = keys[n >= self.needed[found[at]]]
+        yield from zip((passed >> 32).tolist(), ((passed & 0xFFFFFFFF) - (1 << 31)).tolist())
+
+
+def _match_documents(index: DataFrame, shared: Broadcast, lookups: Broadcast, near: int) -> DataFrame:
+    """``(doc, matches)`` of the documents that have any."""
+
+    def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, rare = shared.value, lookups.value
+        for batch in batches:
+            rows = []
+            for doc, n_words, terms, times, positions in batch.itertuples(index=False):
+                ids = np.zeros(n_words, np.int32)
+                held = np.repeat(terms, times)
+                matches = []
+                for item, start in rare.places(held, positions):
+                    if not matches and not ids.any():
+                        ids[positions] = held
+                    matches += part.compare(ids, item, start, near)
+                if matches:
+                    rows.append((doc, matches))
+            yield pd.DataFrame(rows, columns=["doc", "matches"])
 
-    return compare
+    return index.mapInPandas(match, f"doc long, matches {MATCHES}")
 
 
 @F.pandas_udf(LongType())
@@ -184,32 +235,36 @@ def find_passages(
     match nothing, as document and as item.  Repeated documents get equal
     matches; repeated items are each reported.
     """
-    scratch = ScratchTables(docs.sparkSession, "passages")
+    spark = docs.sparkSession
+    scratch = ScratchTables(spark, "passages")
     doc = F.xxhash64(named(id), named(text))
     keyed = docs.select(doc.alias("doc"), named(text).alias("text"))
-    found = docs.select(as_record(docs), doc.alias("doc"), F.array().cast(MATCHES).alias("matches"))
 
     own = items.select(named(item_id).cast("string").alias("id"), named(item_text).alias("text")).where("text IS NOT NULL")
     parts = math.ceil((own.agg(F.sum(F.length("text"))).first()[0] or 0) / PART_CHARS)
+    found = spark.createDataFrame([], f"doc long, matches {MATCHES}")
     for number in range(parts):
         rows = own.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == number).orderBy("id", "text").collect()
         part = _Part([r.id for r in rows], [r.text for r in rows], window)
-        shared = docs.sparkSession.sparkContext.broadcast(part)
-        postings, rare = _store_postings(keyed, part, shared, scratch, near)
-        lookups = docs.sparkSession.createDataFrame(rare, "term int, item int, position int, needed int")
-        places = scratch.write(
-            postings.join(lookups, "term")
-            .select("doc", "item", "needed", F.explode(F.expr("transform(positions, at -> at - position)")).alias("start"))
-            .groupBy("doc", "item", "start")
-            .agg(F.count(F.lit(1)).alias("n"), F.min("needed").alias("needed"))
-            .where("n >= needed")
-            .groupBy("doc")
-            .agg(F.collect_list(F.struct("item", "start")).alias("places"))
-        )
-        scratch.drop(postings)
-        here = _compare_places(shared, near)(F.col("record").getField(text), F.col("places"))
-        found = found.join(places, "doc", "left").select("record", "doc", F.concat("matches", here).alias("matches"))
-    return unpack(found, docs.columns, {"matches": F.col("matches")})
+        shared = spark.sparkContext.broadcast(part)
+        index = _store_index(keyed, shared, scratch)
+        rare = part.rare_words(_count_terms(index, len(part.vocabulary)), near)
+        lookups = spark.sparkContext.broadcast(_Lookups(rare, len(part.vocabulary)))
+        # Equal documents have equal matches, one row of which is enough.
+        here = scratch.write(_match_documents(index, shared, lookups, near).dropDuplicates(["doc"]))
+        scratch.drop(index)
+        found = found.union(here)
+    in_order = F.array_sort(
+        F.flatten(F.collect_list("matches")),
+        lambda a, b: F.when(_order(a) < _order(b), -1).when(_order(a) > _order(b), 1).otherwise(0),
+    )
+    matches = found.groupBy("doc").agg(in_order.alias("matches"))
+    joined = docs.select(as_record(docs), doc.alias("doc")).join(matches, "doc", "left")
+    return unpack(joined, docs.columns, {"matches": F.coalesce("matches", F.array().cast(MATCHES))})
+
+
+def _order(match: Column) -> Column:
+    return F.struct(match["start"], match["end"], F.coalesce(match["item"], F.lit("")))
 
 
 def exact_matches(matches: Column) -> Column:
@@ -225,12 +280,13 @@ def matched_words(matches: Column) -> Column:
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that repeat ten benchmark words in a row."""
     documents = corpus_table(spark, data_dir, "documents")
-    found = find_passages(documents, corpus_table(spark, data_dir, "benchmark"))
+    counted = documents.select("doc_id", "text", phrase_word_count("text").alias("n_words"))
+    found = find_passages(counted, corpus_table(spark, data_dir, "benchmark"))
     exact = exact_matches(F.col("matches"))
     items = F.array_sort(F.array_distinct(F.transform(exact, lambda m: m["item"])))
     return found.select(
         "doc_id",
-        phrase_word_count("text").alias("n_words"),
+        "n_words",
         matched_words(exact).alias("n_hit"),
         F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),

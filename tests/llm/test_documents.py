@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import mix_to_weights
+from genrepulse.llm import decontaminate
 from genrepulse.llm.decontaminate import exact_matches, find_passages, matched_words
 from genrepulse.llm.mixing import first_words, mix_sources, mixed_copies, word_count
 from genrepulse.llm.neardup import drop_near_duplicates, near_duplicates, outline
@@ -216,6 +217,19 @@ def test_proximity_match_without_the_rarest_words(spark, documents):
     assert {r.doc_id: [(m.start, m.end, m.exact) for m in r.matches] for r in found.collect()} == {1: [(0, 10, False)], 2: [], 3: []}
 
 
+def test_passages_in_a_long_text_of_few_words():
+    rng = random.Random(8)
+    texts = [" ".join(words(rng, 12, 6)) for _ in range(40)]
+    part = decontaminate._Part([str(k) for k in range(40)], texts, 10)
+    ids = decontaminate._term_ids(" ".join(words(rng, 3000, 6)), part.vocabulary)
+    rare = decontaminate._Lookups(part.rare_words(np.bincount(ids, minlength=7), 8), 6)
+    at_once = sorted(rare.places(ids, np.arange(len(ids))))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(decontaminate, "PLACES_AT_ONCE", 5000)
+        assert sorted(rare.places(ids, np.arange(len(ids)))) == at_once
+    assert len(at_once) > 5000
+
+
 def test_quality_model_on_held_out_documents(spark, documents):
     rng = random.Random(5)
     rows, labels = [], []
