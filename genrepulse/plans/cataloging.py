@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from genrepulse.operators import catalog as catalog_ops
 from genrepulse.operators import counts as count_ops
 from genrepulse.operators import ranking
+from genrepulse.operators.description_cache import replay_description_cache
 from genrepulse.plans.common import SQL_VALID_CATALOG, SQL_VOCAB
 from genrepulse.session import scratch_path
 from genrepulse.sources import tables
@@ -196,3 +197,9 @@ FROM d
 WINDOW yesterday AS (PARTITION BY genre ORDER BY day
                      RANGE BETWEEN INTERVAL 1 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING),
        week AS (PARTITION BY genre ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
+
+
+def description_cache_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which logged requests a 30-second description cache answers, and which reach the database."""
+    catalog = _catalog(spark, data_dir)
+    return replay_description_cache(tables.genre_requests(spark, data_dir), catalog)

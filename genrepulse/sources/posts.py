@@ -16,7 +16,7 @@ readers never see half a merge.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -55,7 +55,7 @@ class BucketedPostsTable:
 
     ``<root>/data/<version>/_bucket=<b>/`` holds bucket ``b`` as written by
     ``version``; ``<root>/manifests/<version>/`` is one file listing, for every
-    bucket, the version folder that holds it.  A merge rewrites only the
+    bucket, the version folder that holds it, and the last batch of every writer.  A merge rewrites only the
     buckets its rows fall in and then writes the manifest, which publishes
     the whole version at once.  Readers take the highest manifest.
     """
@@ -68,29 +68,29 @@ class BucketedPostsTable:
     def bucket_of(self, post_id: F.Column) -> F.Column:
         return F.pmod(F.xxhash64(post_id), F.lit(self.buckets)).cast("int")
 
-    def _manifests(self) -> DataFrame | None:
+    def _newest_manifest(self) -> list[Row]:
+        """Rows of the newest manifest: where each bucket is, and each writer's last batch.
+
+        Older manifests are listed but not read, so this costs the same after
+        any number of merges.
+        """
         try:
-            return (
-                self.spark.read.schema(MANIFEST_SCHEMA)
-                .option("recursiveFileLookup", "true")
-                .parquet(f"{self.root}/manifests")
-            )
+            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{self.root}/manifests")
         except AnalysisException as error:
             if not is_missing_path(error):
                 raise
-            return None
+            return []
+        named = F.regexp_extract("path", r"/manifests/(\d+)/[^/]+$", 1).try_cast("bigint")
+        version = files.select(named.alias("version")).agg(F.max("version")).first()[0]
+        if version is None:
+            return []
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/manifests/{version}").collect()
 
     def manifest(self) -> tuple[int | None, dict[int, int]]:
         """The latest version and its bucket -> data version map (at most
         ``buckets`` small rows)."""
-        manifests = self._manifests()
-        if manifests is None:
-            return None, {}
-        version = manifests.agg(F.max("version")).first()[0]
-        if version is None:
-            return None, {}
-        rows = manifests.filter(F.col("version") == version).collect()
-        return version, {r["bucket"]: r["data_version"] for r in rows if r["bucket"] is not None}
+        rows = self._newest_manifest()
+        return (rows[0]["version"] if rows else None), _placement(rows)
 
     def _paths(self, placement: dict[int, int], buckets) -> list[str]:
         return [f"{self.root}/data/{placement[b]}/_bucket={b}" for b in sorted(buckets) if b in placement]
@@ -108,12 +108,14 @@ class BucketedPostsTable:
         False when that batch or a later one of the writer is already merged.
         A table written with another number of buckets is dealt out anew.
         """
-        current, placement = self.manifest()
-        if self.last_batch(writer) >= batch_id:
+        manifest = self._newest_manifest()
+        last = _last_batches(manifest)
+        if last.get(writer, -1) >= batch_id:
             return False
-        version = 0 if current is None else current + 1
+        placement = _placement(manifest)
+        version = manifest[0]["version"] + 1 if manifest else 0
         incoming = rows.select(*schemas.POSTS.fieldNames()).withColumn("_bucket", self.bucket_of(F.col("post_id")))
-        if placement and self._stored_buckets(current) != self.buckets:
+        if placement and manifest[0]["buckets"] != self.buckets:
             old, kept = self.read(), {}
             touched = range(self.buckets)
         else:
@@ -129,21 +131,28 @@ class BucketedPostsTable:
             written = self.spark.read.parquet(data)
             touched = [r[0] for r in written.select("_bucket").distinct().collect()] if "_bucket" in written.columns else []
         placement = {**kept, **{b: version for b in touched}}
-        entries = [(version, b, v, self.buckets, writer, batch_id) for b, v in sorted(placement.items())]
-        manifest = self.spark.createDataFrame(
-            entries or [(version, None, None, self.buckets, writer, batch_id)], MANIFEST_SCHEMA
-        )
+        entries = [(version, b, v, self.buckets, None, None) for b, v in sorted(placement.items())]
+        last[writer] = batch_id
+        entries += [(version, None, None, self.buckets, w, n) for w, n in sorted(last.items())]
+        manifest = self.spark.createDataFrame(entries, MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/manifests/{version}")
         return True
 
     def last_batch(self, writer: str) -> int:
         """The last merged batch of ``writer``, -1 before its first."""
-        manifests = self._manifests()
-        last = manifests and manifests.filter(F.col("writer") == writer).agg(F.max("batch_id")).first()[0]
-        return -1 if last is None else last
+        return _last_batches(self._newest_manifest()).get(writer, -1)
+
+
+def _placement(manifest: list[Row]) -> dict[int, int]:
+    return {r["bucket"]: r["data_version"] for r in manifest if r["bucket"] is not None}
+
 
-    def _stored_buckets(self, version: int) -> int:
-        return self._manifests().filter(F.col("version") == version).first()["buckets"]
+def _last_batches(manifest: list[Row]) -> dict[str, int]:
+    last: dict[str, int] = {}
+    for r in manifest:
+        if r["writer"] is not None:
+            last[r["writer"]] = max(r["batch_id"], last.get(r["writer"], r["batch_id"]))
+    return last
 
 
 class PostTableSink:

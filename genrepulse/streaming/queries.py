@@ -25,8 +25,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from genrepulse.functions.time import utc_as_wall_clock, wall_clock_as_utc, wall_clock_hour
-from genrepulse.operators.catalog import describe_requests
+from genrepulse.operators.catalog import describe_ranking, describe_requests
 from genrepulse.operators.counts import genre_counts, word_counts
+from genrepulse.operators.ranking import ranked_genres
 from genrepulse.operators.search import search_condition
 from genrepulse.operators.tokens import accepted_words, line_words, post_words
 from genrepulse.session import is_missing_path
@@ -243,8 +244,11 @@ def start_append_to_folder(
 
     The file sink logs committed files in ``path/_spark_metadata``; readers
     of ``path`` see only committed batches, and a replayed batch is not
-    written twice.
+    written twice.  The log goes by batch id, so a folder that another
+    checkpoint's query has filled is refused: new rows would be taken for
+    batches it has already.
     """
+    claim_folder(df.sparkSession, path, checkpoint)
     writer = (
         df.writeStream.format("parquet")
         .outputMode("append")
@@ -333,6 +337,46 @@ def start_genre_upsert(
     return start_count_updates(counts, StoreUpsertSink(store, checkpoint), checkpoint, available_now)
 
 
+def stored_ranking(store: CountsStore, catalog: DataFrame) -> DataFrame:
+    """``(rank, genre, count, description)``: the top genres that ``store`` holds now."""
+    return describe_ranking(ranked_genres(store.read()), catalog)
+
+
+class RankedStoreSink(FolderSink):
+    """Upserts each batch into a store and publishes the ranking it then holds.
+
+    The ranking is made from the committed store, so it also ranks keys that no
+    batch counted.  Its version is the store's, and publishing it again after a
+    failure replaces it.
+    """
+
+    def __init__(self, store: CountsStore, writer: str, catalog: DataFrame, root: str) -> None:
+        super().__init__(root)
+        self.store_sink = StoreUpsertSink(store, writer)
+        self.catalog = catalog
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.store_sink(batch, batch_id)
+        store = self.store_sink.store
+        if store.version() is not None:
+            ranking = stored_ranking(store, self.catalog)
+            publish(batch.sparkSession, self.root, {"ranking": ranking}, version=store.version())
+
+
+def start_ranked_store(
+    lines: DataFrame,
+    genre_terms: DataFrame,
+    store: CountsStore,
+    catalog: DataFrame,
+    ranking_root: str,
+    checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Count genres of the line stream into ``store`` and keep its ranking published."""
+    sink = RankedStoreSink(store, checkpoint, catalog, ranking_root)
+    return _start(stream_genre_counts(lines, genre_terms), checkpoint, "update", sink, available_now)
+
+
 class FanoutSink(FolderSink):
     """One aggregate, two sinks: the genre store first, then the snapshot.
 

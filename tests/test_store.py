@@ -6,7 +6,7 @@ import pytest
 
 from genrepulse import schemas
 from genrepulse.operators.updates import genre_totals_from_updates
-from genrepulse.plans.storing import apply_updates, seed_store
+from genrepulse.plans.storing import apply_updates, recover_counts, seed_store
 from genrepulse.store import CountsStore, InvalidStoreWrite, open_store
 
 from . import fixtures
@@ -137,3 +137,21 @@ def test_replay_guard_survives_many_commits(spark, scratch):
     assert reopened.last_batch("a") == 3 and reopened.last_batch("b") == 0
     assert reopened.upsert(spark.createDataFrame([("jazz", 99)], schemas.COUNTS), writer="a", batch_id=2) is None
     assert as_dict(reopened.read()) == {"jazz": 4, "pop": 9}
+
+
+def test_recovered_counts_add_up_all_runs_once(spark, scratch):
+    # Made-up sink rows: run b started from zero; batch 1 of run a came twice.
+    at = dt.datetime(2026, 3, 1)
+    rows = [
+        ("a", 0, "rock", 5, at), ("a", 1, "rock", 9, at), ("a", 1, "rock", 9, at + dt.timedelta(1)), ("a", 0, "Rock", 2, at),
+        ("b", 0, "rock", 4, at + dt.timedelta(2)), ("b", 0, "jazz", 1, at), ("b", 0, "other", 100, at),
+    ]
+    updates = spark.createDataFrame(rows, schemas.COUNT_UPDATES)
+    terms = spark.createDataFrame([("rock", None), ("Rock", None), ("jazz", "Jazz")], schemas.GENRE_TERMS)
+    store = open_store(spark, scratch, spark.createDataFrame([("ROCK", 4), ("pop", None)], schemas.COUNTS))
+    found = {tuple(r) for r in recover_counts(store, updates, terms).select("genre", "count", "runs", "stored").collect()}
+    assert found == {("rock", 15, 2, 4), ("Jazz", 1, 1, None)}
+    held = {("ROCK", 15), ("pop", None), ("Jazz", 1)}
+    assert {tuple(r) for r in store.read().collect()} == held
+    recover_counts(store, updates, terms)
+    assert {tuple(r) for r in open_store(spark, scratch).read().collect()} == held
