@@ -13,12 +13,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from genrepulse.operators.counts import genre_counts
-from genrepulse.operators.posts import latest_delivery
 from genrepulse.operators.ranking import ranked_genres
 from genrepulse.operators.search import search_posts
 from genrepulse.plans.common import SQL_KEYWORDS, SQL_VOCAB, accepted_tokens, sql_accepted
@@ -34,26 +32,40 @@ EPOCH = dt.date(1970, 1, 1)
 
 
 class DailyCharts:
-    """Stored posts, genre counts and charts under ``root``."""
+    """Stored posts, genre counts and charts under ``root``; one writer at a time."""
 
-    def __init__(self, spark: SparkSession, root: str, genre_terms: DataFrame, buckets: int = 64) -> None:
+    def __init__(self, spark: SparkSession, root: str, genre_terms: DataFrame, buckets: int = 16) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.genre_terms = genre_terms
         self.posts = BucketedPostsTable(spark, f"{self.root}/posts", buckets)
+        self._published = latest_version(spark, f"{self.root}/charts")
 
     def counts(self) -> DataFrame:
         """``(genre, count)`` over the stored posts."""
-        return read_published(self.spark, f"{self.root}/charts", "counts", COUNTS)
+        return self._read("counts", COUNTS)
 
     def charts(self) -> DataFrame:
         """``(run_day, rank, genre, count)`` of all days."""
-        return read_published(self.spark, f"{self.root}/charts", "charts", CHARTS)
+        return self._read("charts", CHARTS)
 
-    def _mentions(self, posts: DataFrame, sign: int) -> DataFrame:
-        """Genre counts of ``posts`` (each once), to be added or taken back."""
-        counts = genre_counts(accepted_tokens(search_posts(posts, dedupe=False), self.genre_terms))
-        return counts.select("genre", (sign * F.col("count")).alias("count"))
+    def _read(self, name: str, schema: T.StructType) -> DataFrame:
+        return read_published(self.spark, f"{self.root}/charts", name, schema, self._published)
+
+    def _changes(self, received: DataFrame) -> DataFrame:
+        """``(genre, count)`` to add to the stored counts, negative to take back.
+
+        Of each received post the stored row is taken back and the winning one
+        added; where the stored row wins, it does neither.
+        """
+        delivered = received.select("post_id").distinct()
+        replaced = self.posts.read().select(received.columns).join(delivered, "post_id", "left_semi")
+        rows = replaced.withColumn("stored", F.lit(1)).unionByName(received.withColumn("stored", F.lit(0)))
+        newest = Window.partitionBy("post_id").orderBy(F.desc("fetched_at"), F.desc("fetch_id"), F.desc("stored"))
+        wins = (F.row_number().over(newest) == 1).cast("int")
+        counted = rows.withColumn("times", wins - F.col("stored")).where("times <> 0")
+        mentions = accepted_tokens(search_posts(counted, dedupe=False), self.genre_terms, keep=("times",))
+        return mentions.groupBy("genre").agg(F.sum("times").alias("count"))
 
     def run(self, day: dt.date, received: DataFrame) -> bool:
         """Take in the rows ``received`` on ``day``; False if that day is done.
@@ -61,26 +73,19 @@ class DailyCharts:
         Days are run in order.
         """
         number = (day - EPOCH).days
-        published = latest_version(self.spark, f"{self.root}/charts")
         merged = self.posts.last_batch(WRITER)
         if merged >= number:
             return False
-        if published is not None and merged < published < number:
-            raise ValueError(f"the run of {EPOCH + dt.timedelta(published)} has to be finished first")
+        if self._published is not None and merged < self._published < number:
+            raise ValueError(f"the run of {EPOCH + dt.timedelta(self._published)} has to be finished first")
         received = received.where(~rejected_condition())
-        if published != number:
-            delivered = received.select("post_id").distinct()
-            replaced = self.posts.read().join(delivered, "post_id", "left_semi").select(received.columns).checkpoint()
-            current = latest_delivery(replaced.unionByName(received))
-            changes = self._mentions(current, 1).unionByName(self._mentions(replaced, -1))
-            counts = (
-                self.counts().unionByName(changes)
-                .groupBy("genre").agg(F.sum("count").alias("count"))
-                .where(F.col("count") > 0).checkpoint()
-            )
+        if self._published != number:
+            added = self.counts().unionByName(self._changes(received)).groupBy("genre").agg(F.sum("count").alias("count"))
+            counts = added.where(F.col("count") > 0).coalesce(1).checkpoint()  # a row for each genre
             chart = ranked_genres(counts).select(F.lit(day).alias("run_day"), "rank", "genre", "count")
-            tables = {"counts": counts, "charts": self.charts().unionByName(chart)}
-            publish(self.spark, f"{self.root}/charts", tables, version=number)
+            charts = self.charts().unionByName(chart).coalesce(1)
+            publish(self.spark, f"{self.root}/charts", {"counts": counts, "charts": charts}, version=number)
+            self._published = number
         self.posts.merge(received, number, WRITER)
         return True
 

@@ -58,12 +58,16 @@ class BucketedPostsTable:
     bucket, the version folder that holds it, and the last batch of every writer.  A merge rewrites only the
     buckets its rows fall in and then writes the manifest, which publishes
     the whole version at once.  Readers take the highest manifest.
+
+    The table has one writer at a time.  An object looks for the newest manifest
+    once and then knows its own merges; open another to see those of others.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
+        self._known: list[Row] | None = None
 
     def bucket_of(self, post_id: F.Column) -> F.Column:
         return F.pmod(F.xxhash64(post_id), F.lit(self.buckets)).cast("int")
@@ -74,6 +78,11 @@ class BucketedPostsTable:
         Older manifests are listed but not read, so this costs the same after
         any number of merges.
         """
+        if self._known is None:
+            self._known = self._find_manifest()
+        return self._known
+
+    def _find_manifest(self) -> list[Row]:
         try:
             files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{self.root}/manifests")
         except AnalysisException as error:
@@ -134,8 +143,9 @@ class BucketedPostsTable:
         entries = [(version, b, v, self.buckets, None, None) for b, v in sorted(placement.items())]
         last[writer] = batch_id
         entries += [(version, None, None, self.buckets, w, n) for w, n in sorted(last.items())]
-        manifest = self.spark.createDataFrame(entries, MANIFEST_SCHEMA)
-        manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/manifests/{version}")
+        written = self.spark.createDataFrame(entries, MANIFEST_SCHEMA)
+        written.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/manifests/{version}")
+        self._known = [Row(*MANIFEST_SCHEMA.fieldNames())(*entry) for entry in entries]
         return True
 
     def last_batch(self, writer: str) -> int:

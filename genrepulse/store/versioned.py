@@ -52,9 +52,12 @@ def publish(
     return version
 
 
-def read_published(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """Table ``name`` of the latest published version; empty if none."""
-    version = latest_version(spark, root)
+def read_published(
+    spark: SparkSession, root: str, name: str, schema: T.StructType, version: int | None = None
+) -> DataFrame:
+    """Table ``name`` of ``version`` (default: the latest published one); empty if none."""
+    if version is None:
+        version = latest_version(spark, root)
     if version is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/data/{version}/{name}")
