@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,6 +27,9 @@ from genrepulse.llm.common import as_record, corpus_table, named, unpack
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
+#: White space as the pattern has it, in runs too long for its regex engine to search.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
 COUNTS = "n_tokens long, sections array<struct<start: int, end: int, n_tokens: int>>"
 
 
@@ -38,6 +42,22 @@ def _encoding(ranks_file: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Tokens of ``text``, which may hold any length of white space.
+
+    The pattern takes a run of white space as one piece, up to the last character
+    if a word follows.  Long runs are cut out there and encoded as that piece, so
+    the tokens are the same.
+    """
+    tokens, done = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        tokens += encoding.encode_ordinary(text[done : run.start()])
+        tokens += encoding._encode_single_piece(text[run.start() : end])
+        done = end
+    return tokens + encoding.encode_ordinary(text[done:])
+
+
 def section_tokens(ends: np.ndarray, bounds: np.ndarray, rule: str) -> np.ndarray:
     """Tokens per section; both arrays hold the byte after each, in order.
 
@@ -77,7 +97,7 @@ def count_tokens(docs: DataFrame, ranks_path: str, text: str = "text", rule: str
                     rows.append((0, []))
                     continue
                 data = np.frombuffer(value.encode("utf-8", "replace"), np.uint8)
-                ends = np.cumsum(lengths[encoding.encode_ordinary(value)])
+                ends = np.cumsum(lengths[encode(encoding, value)])
                 bounds = np.union1d(np.flatnonzero(data == 10) + 1, [len(data)])
                 characters = np.cumsum((data & 0xC0) != 0x80)[bounds - 1]
                 tokens = section_tokens(ends, bounds, rule)
