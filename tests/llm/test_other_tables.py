@@ -102,6 +102,22 @@ def test_a_hot_host_leaves_the_verdicts_of_others_alone(spark, page):
     assert verdicts == others | {u: "block" for u in urls[len(others) :]}
 
 
+def test_mined_rules_block_hosts_without_a_listed_word(spark):
+    # Made-up hosts: "jackpot" stands beside listed words, "news" on other hosts too.
+    urls = [f"http://casino-jackpot{k}.com/jackpot/play" for k in range(20)]
+    urls += [f"http://spam.net/{k}/news" for k in range(3)] + [f"http://site{k}.org/news" for k in range(20)]
+    found = filter_urls(spark.createDataFrame([(u,) for u in [*urls, "http://big.com/jackpot"]], "url string"), listed={})
+    verdicts = {r.url: r.verdict for r in found.collect()}
+    assert verdicts["http://big.com/jackpot"] == "block" and verdicts["http://site1.org/news"] == "allow"
+
+
+def test_a_url_of_many_words(spark):
+    long = "http://casino.com/" + "/".join(f"w{k}x" for k in range(200))
+    urls = [long, "http://other.com/w3x/w150x", "http://other.com/about"]
+    found = filter_urls(spark.createDataFrame([(u,) for u in urls], "url string"), listed={})
+    assert {r.url: r.verdict for r in found.collect()}[long] == "block"
+
+
 def test_best_branch_of_a_reply_tree(spark):
     # Invented chat turns.
     rows = [
