@@ -18,10 +18,22 @@ import inspect
 import signal
 import sys
 
-from genrepulse.plans import cataloging, counting, daily, learning, reports, searching, serving, storing, streams
+from genrepulse.plans import (
+    cataloging,
+    counting,
+    curating,
+    daily,
+    history,
+    learning,
+    reports,
+    searching,
+    serving,
+    storing,
+    streams,
+)
 from genrepulse.session import build_session
 
-MODULES = (searching, counting, cataloging, storing, reports, learning, streams, serving, daily)
+MODULES = (searching, counting, cataloging, storing, reports, learning, streams, serving, daily, curating, history)
 
 
 def find_job(name: str):
@@ -38,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir")
     parser.add_argument("--work", help="folder in which a streaming job keeps its state from run to run")
     parser.add_argument("--until-stopped", action="store_true", help="wait for new input until stopped")
-    parser.add_argument("--out", help="write the result as Parquet here")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
     job = find_job(args.job)
@@ -51,7 +63,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"genrepulse-{args.job}")
     result = job(spark, args.data_dir, **options)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 
