@@ -30,6 +30,8 @@ from genrepulse.session import scratch_path
 ARCHIVE_BYTES = 1 << 30
 #: Records are read together up to this many bytes, over gaps up to that many.
 READ_BYTES, GAP_BYTES = 8 << 20, 64 << 10
+#: A task reads about this many bytes of archives.
+TASK_BYTES = 16 << 20
 
 INDEX = "archive string, offset long, length long, page_id string, url string, record_type string, digest string"
 RECORD = "page_id string, url string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload string"
@@ -164,8 +166,12 @@ def read_records(index: DataFrame) -> DataFrame:
 
     A revisit has the size and digest of the payload it refers to, but not the
     payload.  A response that doesn't match its digest raises an error.
+
+    Index rows are small and records are not, so the number of tasks follows
+    from the length of the records.
     """
-    places = index.select("archive", "offset", "length").repartitionByRange("archive", "offset")
+    total = index.agg(F.sum("length")).first()[0] or 0
+    places = index.select("archive", "offset", "length").repartitionByRange(1 + total // TASK_BYTES, "archive", "offset")
 
     def spans(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         """Runs of rows that one read fetches."""

@@ -15,6 +15,7 @@ from genrepulse.llm.chat import conversation_digests, escape, format_replies, pa
 from genrepulse.llm.tokencount import VOCABULARY, count_tokens, section_tokens
 from genrepulse.llm.topk import top_k
 from genrepulse.llm.urlfilter import filter_urls
+from genrepulse.llm import warc
 from genrepulse.llm.warc import read_records, write_archives
 
 
@@ -70,6 +71,15 @@ def test_archives_return_what_was_written(spark, scratch):
     assert sorted(r.page_id for r in some) == ["3", "31"]
 
 
+def test_archives_are_read_in_tasks_of_equal_bytes(spark, scratch, monkeypatch):
+    pages = spark.createDataFrame([(i, f"http://h/{i}", f"page {i}") for i in range(60)], "page_id long, url string, html string")
+    index = write_archives(pages, f"{scratch}/archives")
+    monkeypatch.setattr(warc, "TASK_BYTES", index.agg(F.sum("length")).first()[0] // 5)
+    records = read_records(index).select("page_id", "payload", F.spark_partition_id().alias("task")).collect()
+    assert {(r.page_id, r.payload) for r in records} == {(str(i), f"page {i}") for i in range(60)}
+    assert len({r.task for r in records}) >= 5
+
+
 def test_listed_rules_win_over_mined_ones(spark):
     urls = {
         "http://a.net/x": ("a.net", "/x", "net/", "block"),
