@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from genrepulse import schemas
 from genrepulse.operators.catalog import valid_catalog
-from genrepulse.plans.common import SQL_KEYWORDS, SQL_VALID_CATALOG
+from genrepulse.plans.common import SQL_KEYWORDS, SQL_VALID_CATALOG, SQL_VOCAB, sql_accepted
 from genrepulse.session import scratch_path
 from genrepulse.sources import tables
 from genrepulse.store import open_store
 from genrepulse.store.versioned import read_published
 from genrepulse.streaming import queries as q
+from genrepulse.streaming.first_mentions import start_first_mentions
 from genrepulse.streaming.sources import (
     read_line_stream,
     read_post_stream,
@@ -236,18 +237,26 @@ def stream_post_genre_upsert(
 ) -> DataFrame:
     """The counts store after the search-to-store stream read the posts, one file at a time.
 
-    A post counts once, as first delivered.  Which of two deliveries in one
-    file comes first is not defined.
+    A post counts once, as first delivered, whichever files its deliveries are in.
     """
     root = work or scratch_path(spark, "stream_post_genre_upsert")
     store = open_store(spark, f"{root}/store", tables.popular_genres(spark, data_dir))
     posts = read_post_stream(spark, landed or table_glob(data_dir, "posts"), max_files_per_trigger=1)
-    counts = q.stream_post_genre_counts(posts, tables.genre_terms(spark, data_dir))
-    checkpoint = f"{root}/checkpoint"
-    _run(spark, lambda: q.start_count_updates(counts, q.StoreUpsertSink(store, checkpoint), checkpoint))
+    terms = tables.genre_terms(spark, data_dir)
+    _run(spark, lambda: start_first_mentions(posts, terms, store, f"{root}/totals", f"{root}/checkpoint"))
     return store.read()
 
 
+STREAM_POST_GENRE_UPSERT_SQL = rf"""WITH {SQL_VOCAB},
+found AS (SELECT * FROM posts WHERE {SQL_KEYWORDS} AND lang = 'en' AND NOT coalesce(is_repost, false)),
+first AS (SELECT * FROM found QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY fetched_at, fetch_id) = 1),
+{sql_accepted("accepted", "first")},
+t AS (SELECT genre, count(*) AS count FROM accepted GROUP BY genre)
+SELECT coalesce(s.genre, t.genre) AS genre,
+       CASE WHEN t.genre IS NOT NULL THEN t.count ELSE s.count END AS count
+FROM popular_genres s FULL OUTER JOIN t ON lower(s.genre) = lower(t.genre)"""
+
+
 def stream_windowed_genre_counts(
     spark: SparkSession, data_dir: str, work: str | None = None, landed: str | None = None
 ) -> DataFrame:

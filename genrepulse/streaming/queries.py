@@ -131,13 +131,6 @@ def dedupe_posts(posts: DataFrame) -> DataFrame:
     return posts.dropDuplicates(["post_id"])
 
 
-def stream_post_genre_counts(posts: DataFrame, genre_terms: DataFrame) -> DataFrame:
-    """``(genre, count)`` over qualifying posts, each post_id counted on its
-    first qualifying delivery only."""
-    first = dedupe_posts(qualifying_posts(posts))
-    return genre_counts(accepted_words(post_words(first), genre_terms))
-
-
 def stream_posts_per_genre(posts: DataFrame, genre_terms: DataFrame) -> DataFrame:
     """``(genre, posts)``: distinct posts per genre over qualifying rows.
 
