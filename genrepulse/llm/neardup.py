@@ -186,7 +186,7 @@ def near_duplicates(
     """
     if percent < LEAST_PERCENT:
         raise ValueError(f"percent must be at least {LEAST_PERCENT}: pairs less similar than that may never meet")
-    scratch = ScratchTables(docs.sparkSession, "near-duplicates")
+    scratch = ScratchTables(docs.sparkSession, "near-duplicates", copied=False)
     prints = scratch.write(
         docs.select(
             named(id).alias("id"), F.xxhash64(named(text)).alias("text_hash"), _fingerprints(words)(named(text)).alias("p")
@@ -218,7 +218,7 @@ def near_duplicates(
     # Full sets of all that share a bucket, from one text for each.
     samples = sets.join(meetings.select("rank"), "rank").select(
         "rank", F.col("sample.id").alias("sample_id"), F.col("sample.text_hash").alias("sample_hash")
-    )
+    ).hint("merge")
     texts = docs.select(named(id).alias("id"), named(text).alias("text"))
     full = scratch.write(
         texts.join(samples, F.col("id").eqNullSafe(F.col("sample_id")) & (F.xxhash64("text") == F.col("sample_hash")))
