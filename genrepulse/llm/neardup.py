@@ -264,7 +264,7 @@ def near_duplicates(
     undecided = (
         placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     )
-    open_members = scratch.write(placed.join(undecided.select("key"), "key"))
+    open_members = scratch.write(placed.join(undecided.select("key").hint("merge"), "key"))
     # Texts edited in different places have most shingles of their origin in
     # common, but their other shingles are rare.  Two sets can share at most
     # their frequent shingles and those rare ones that they do share.
@@ -274,6 +274,7 @@ def near_duplicates(
         .groupBy("shingle")
         .agg(F.count(F.lit(1)).alias("sets"))
         .where(F.col("sets") <= RARE)
+        .hint("merge")
     )
     rare = scratch.write(
         full.join(open_members.select("rank", "component").distinct(), "rank")
@@ -290,7 +291,7 @@ def near_duplicates(
     )
 
     def pairs_of(rows: DataFrame, key: str, condition: Column) -> DataFrame:
-        one, other = rows.alias("one"), rows.alias("other")
+        one, other = rows.alias("one"), rows.alias("other").hint("merge")
         return one.join(
             other,
             (F.col(f"one.{key}") == F.col(f"other.{key}"))
@@ -333,7 +334,7 @@ def near_duplicates(
     grouped = sets.join(components.withColumnRenamed("node", "rank"), "rank", "left").select(
         "set_id", "first_id", F.coalesce("component", "rank").alias("component")
     )
-    first_ids = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    first_ids = grouped.groupBy("component").agg(F.min("first_id").alias("component_id")).hint("merge")
     found = prints.join(grouped.join(first_ids, "component").select("set_id", "component_id"), "set_id", "left")
     component_id = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id"))
     return found.select(
@@ -355,7 +356,7 @@ def drop_near_duplicates(
     """
     found = near_duplicates(docs, id, text, words, percent).where("kept")
     group = F.when(F.col("component_id").isNull(), F.col("text_hash"))
-    chosen = found.groupBy(F.col(id).alias("id"), group.alias("group")).agg(F.min("text_hash").alias("text_hash"))
+    chosen = found.groupBy(F.col(id).alias("id"), group.alias("group")).agg(F.min("text_hash").alias("text_hash")).hint("merge")
     keyed = docs.select(as_record(docs), named(id).alias("row_id"), F.xxhash64(named(text)).alias("row_hash"))
     repeats = Window.partitionBy("row_id", "row_hash").orderBy(F.xxhash64("record"))
     return (
