@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from genrepulse.operators.posts import latest_delivery
 from genrepulse.operators.ranking import ranked_genres
-from genrepulse.operators.search import search_posts
+from genrepulse.operators.search import search_condition
 from genrepulse.plans.common import SQL_KEYWORDS, SQL_VOCAB, accepted_tokens, sql_accepted
 from genrepulse.schemas import COUNTS
 from genrepulse.session import scratch_path
@@ -38,7 +39,7 @@ class DailyCharts:
         self.spark = spark
         self.root = root.rstrip("/")
         self.genre_terms = genre_terms
-        self.posts = BucketedPostsTable(spark, f"{self.root}/posts", buckets)
+        self.posts = BucketedPostsTable(spark, f"{self.root}/posts", buckets, layered=True)
         self._published = latest_version(spark, f"{self.root}/charts")
 
     def counts(self) -> DataFrame:
@@ -58,13 +59,16 @@ class DailyCharts:
         Of each received post the stored row is taken back and the winning one
         added; where the stored row wins, it does neither.
         """
+        # Of the stored posts only keys and the texts that count are shuffled.
+        text = F.when(search_condition(), F.col("text")).alias("text")
+        slim = lambda posts: posts.select("post_id", "fetched_at", "fetch_id", text)
         delivered = received.select("post_id").distinct()
-        replaced = self.posts.read().select(received.columns).join(delivered, "post_id", "left_semi")
-        rows = replaced.withColumn("stored", F.lit(1)).unionByName(received.withColumn("stored", F.lit(0)))
+        replaced = latest_delivery(slim(self.posts.deliveries()).join(delivered, "post_id", "left_semi"))
+        rows = replaced.withColumn("stored", F.lit(1)).unionByName(slim(received).withColumn("stored", F.lit(0)))
         newest = Window.partitionBy("post_id").orderBy(F.desc("fetched_at"), F.desc("fetch_id"), F.desc("stored"))
         wins = (F.row_number().over(newest) == 1).cast("int")
         counted = rows.withColumn("times", wins - F.col("stored")).where("times <> 0")
-        mentions = accepted_tokens(search_posts(counted, dedupe=False), self.genre_terms, keep=("times",))
+        mentions = accepted_tokens(counted, self.genre_terms, keep=("times",))
         return mentions.groupBy("genre").agg(F.sum("times").alias("count"))
 
     def run(self, day: dt.date, received: DataFrame) -> bool:

@@ -59,14 +59,19 @@ class BucketedPostsTable:
     buckets its rows fall in and then writes the manifest, which publishes
     the whole version at once.  Readers take the highest manifest.
 
+    With ``layered=True`` a merge writes only its own rows, into buckets of its own,
+    and readers pick the latest delivery.  That suits many merges that each touch
+    every bucket: what they write grows with the rows they bring, not with the table.
+
     The table has one writer at a time.  An object looks for the newest manifest
     once and then knows its own merges; open another to see those of others.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS, layered: bool = False) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
+        self.layered = layered
         self._known: list[Row] | None = None
 
     def bucket_of(self, post_id: F.Column) -> F.Column:
@@ -105,6 +110,10 @@ class BucketedPostsTable:
         return [f"{self.root}/data/{placement[b]}/_bucket={b}" for b in sorted(buckets) if b in placement]
 
     def read(self) -> DataFrame:
+        return latest_delivery(self.deliveries()) if self.layered else self.deliveries()
+
+    def deliveries(self) -> DataFrame:
+        """The stored rows; in a layered table one for each merge that brought the post."""
         _, placement = self.manifest()
         paths = self._paths(placement, placement.keys())
         if not paths:
@@ -123,8 +132,9 @@ class BucketedPostsTable:
             return False
         placement = _placement(manifest)
         version = manifest[0]["version"] + 1 if manifest else 0
-        incoming = rows.select(*schemas.POSTS.fieldNames()).withColumn("_bucket", self.bucket_of(F.col("post_id")))
-        if placement and manifest[0]["buckets"] != self.buckets:
+        bucket = self.bucket_of(F.col("post_id")) + F.lit(version * self.buckets if self.layered else 0)
+        incoming = rows.select(*schemas.POSTS.fieldNames()).withColumn("_bucket", bucket)
+        if placement and not self.layered and manifest[0]["buckets"] != self.buckets:
             old, kept = self.read(), {}
             touched = range(self.buckets)
         else:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from genrepulse import schemas
 from genrepulse.operators.counts import genre_trend
 from genrepulse.sources.posts import BucketedPostsTable, read_posts_table, start_post_ingest
@@ -44,3 +46,14 @@ def test_trend_compares_with_the_calendar_day_before(spark):
     daily = spark.createDataFrame([(g, dt.date(2026, 3, d), n) for g, d, n in days], "genre string, day date, count long")
     found = {(r.genre, r.day.day): (r.previous, r.change, r.moving_avg) for r in genre_trend(daily).collect()}
     assert found == {("rock", 1): (0, 4, 4.0), ("rock", 2): (4, 2, 5.0), ("rock", 20): (0, 7, 1.0), ("pop", 3): (0, 5, 5 / 3)}
+
+
+def test_a_layered_table_writes_only_what_a_merge_brings(spark, scratch):
+    opened = lambda: BucketedPostsTable(spark, scratch, buckets=2, layered=True)
+    assert opened().merge(posts(spark, range(50)), 0)
+    later = posts(spark, [7, 50]).withColumn("fetch_id", F.lit(2).cast("bigint"))
+    assert opened().merge(later, 1) and not opened().merge(later, 1)
+    assert spark.read.parquet(f"{scratch}/data/1").count() == 2
+    assert sorted((r.post_id, r.fetch_id) for r in opened().read().collect()) == [
+        (i, 2 if i in (7, 50) else 1) for i in range(51)
+    ]
